@@ -16,3 +16,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (Pandas UDFs and
+# grouped-map functions) are shipped with the task by value, so executors need
+# no separate installation of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

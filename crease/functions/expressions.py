@@ -87,7 +87,6 @@ def normalised_out_type(c: str = "out_type") -> Column:
 def is_batter_dismissal(out_col: str = "player_out", type_col: str = "out_type") -> Column:
     """A dismissal that ends an innings: someone is out and it is not retired hurt.
 
-    A null ``out_type`` counts as a dismissal.
+    The comparison follows SQL: a null ``out_type`` is not a known dismissal.
     """
-    return F.col(out_col).isNotNull() & (
-        normalised_out_type(type_col).isNull() | (normalised_out_type(type_col) != "retired hurt"))
+    return F.col(out_col).isNotNull() & (normalised_out_type(type_col) != "retired hurt")
