@@ -398,3 +398,53 @@ FROM player_match_info
 UNION ALL
 SELECT 'match_without_deliveries', CAST(COUNT(*) AS BIGINT) FROM matches_info
 WHERE match_id NOT IN (SELECT match_id FROM b)"""
+
+SEASON_RUN_LEADERS = """
+WITH g AS (
+  SELECT season, striker, SUM(runs_scored) AS runs,
+         COUNT(*) FILTER (WHERE extra_type IN ('No Extras','Byes','byes','Legbyes','legbyes',
+                                               'Noballs','noballs')) AS balls_faced
+  FROM ball_by_ball_info WHERE season IS NOT NULL AND striker IS NOT NULL
+  GROUP BY season, striker
+)
+SELECT CAST(season AS BIGINT) AS season, CAST(striker AS BIGINT) AS player_id,
+       CAST(runs AS BIGINT) AS runs, CAST(balls_faced AS BIGINT) AS balls_faced,
+       CAST(ROW_NUMBER() OVER (PARTITION BY season ORDER BY runs DESC NULLS LAST, striker)
+            AS BIGINT) AS pos
+FROM g"""
+
+MILESTONE_ALERTS = f"""
+WITH d AS (SELECT * FROM {_D} x WHERE striker IS NOT NULL), r AS (
+  SELECT match_id, striker, innings_no, over_id, ball_id,
+         SUM(COALESCE(runs_scored, 0)) OVER (
+           PARTITION BY match_id, striker
+           ORDER BY innings_no NULLS FIRST, over_id NULLS FIRST, ball_id NULLS FIRST,
+                    runs_scored NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS score,
+         ROW_NUMBER() OVER (
+           PARTITION BY match_id, striker
+           ORDER BY innings_no NULLS FIRST, over_id NULLS FIRST, ball_id NULLS FIRST,
+                    runs_scored NULLS FIRST) AS k
+  FROM d
+), m AS (SELECT * FROM (VALUES (50), (100)) t(milestone)), hit AS (
+  SELECT r.*, m.milestone, ROW_NUMBER() OVER (PARTITION BY r.match_id, r.striker, m.milestone
+                                              ORDER BY r.k) AS first
+  FROM r JOIN m ON r.score >= m.milestone
+)
+SELECT CAST(match_id AS BIGINT) AS match_id, CAST(striker AS BIGINT) AS player_id,
+       CAST(milestone AS BIGINT) AS milestone, CAST(innings_no AS BIGINT) AS innings_no,
+       CAST(over_id AS BIGINT) AS over_id, CAST(ball_id AS BIGINT) AS ball_id,
+       CAST(score AS BIGINT) AS score
+FROM hit WHERE first = 1"""
+
+LOAD_BASE_TABLES = """
+SELECT 'ball_by_ball_info' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count
+FROM ball_by_ball_info
+UNION ALL SELECT 'player_match_info', CAST(COUNT(*) AS BIGINT) FROM player_match_info
+UNION ALL SELECT 'matches_info', CAST(COUNT(*) AS BIGINT) FROM matches_info
+UNION ALL SELECT 'player_info', CAST(COUNT(*) AS BIGINT) FROM player_info
+UNION ALL SELECT 'teams_info', CAST(COUNT(*) AS BIGINT) FROM teams_info"""
+
+DELIVERIES_EXPORT_BY_SEASON = """
+SELECT CAST(season AS BIGINT) AS season, CAST(COUNT(*) AS BIGINT) AS rows
+FROM ball_by_ball_info GROUP BY season"""
