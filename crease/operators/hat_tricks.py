@@ -92,15 +92,20 @@ def wicket_streaks(balls: DataFrame, min_length: int = 3) -> DataFrame:
 
     Legal deliveries of each (match_id, bowler) are ordered by innings, over and
     ball; other bowlers' balls and illegal balls do not break a run.  A run is
-    identified by the gaps-and-islands difference of two row numbers.
+    identified by the gaps-and-islands difference between the position and the
+    running count of wickets.
     """
     legal = balls.where(legal_ball() & F.col("bowler").isNotNull()).select(
         "match_id", "bowler", "innings_no", "over_id", "ball_id",
-        (F.col("bowler_wicket") == 1).alias("w"))
-    w = Window.partitionBy("match_id", "bowler").orderBy("innings_no", "over_id", "ball_id")
-    seq = legal.withColumn("i", F.row_number().over(w))
-    wk = seq.where(F.col("w"))
-    wk = wk.withColumn("island", F.col("i") - F.row_number().over(w))
+        F.coalesce(F.col("bowler_wicket") == 1, F.lit(False)).alias("w"))
+    # Deliveries sharing a position are ordered non-wicket first, so the result
+    # does not depend on the input order.
+    w = Window.partitionBy("match_id", "bowler").orderBy("innings_no", "over_id", "ball_id", "w")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seq = (legal.withColumn("i", F.row_number().over(w))
+           .withColumn("wickets_so_far", F.sum(F.col("w").cast("long")).over(upto)))
+    # Consecutive wicket deliveries share i - wickets_so_far, computed in one pass.
+    wk = seq.where(F.col("w")).withColumn("island", F.col("i") - F.col("wickets_so_far"))
     runs = wk.groupBy("match_id", "bowler", "island").agg(
         F.count(F.lit(1)).alias("length"),
         F.min(F.struct("i", "innings_no", "over_id", "ball_id")).alias("first"))

@@ -350,9 +350,11 @@ FROM (SELECT DISTINCT striker FROM inn) b LEFT JOIN s ON s.striker = b.striker""
 
 CONVENTIONAL_HAT_TRICKS = f"""
 WITH l AS (
-  SELECT match_id, bowler, innings_no, over_id, ball_id, bowler_wicket = 1 AS w,
+  SELECT match_id, bowler, innings_no, over_id, ball_id, COALESCE(bowler_wicket = 1, false) AS w,
          ROW_NUMBER() OVER (PARTITION BY match_id, bowler
-                            ORDER BY innings_no, over_id, ball_id) AS i
+                            ORDER BY innings_no NULLS FIRST, over_id NULLS FIRST,
+                                     ball_id NULLS FIRST, COALESCE(bowler_wicket = 1, false))
+           AS i
   FROM {_D} d WHERE {_LEGAL} AND bowler IS NOT NULL
 ), k AS (
   SELECT *, i - ROW_NUMBER() OVER (PARTITION BY match_id, bowler ORDER BY i) AS island
