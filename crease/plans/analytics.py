@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import hat_tricks, players, quality, scorecards, teams
+from crease.operators import hat_tricks, players, quality, scorecards, sketches, teams
 from crease.sources.tables import Tables, read_table
 
 
@@ -160,3 +160,23 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the links between the five base tables."""
     t = Tables.load(spark, data_dir)
     return quality.referential_integrity(t.balls, t.roster, t.matches, t.players, t.teams)
+
+
+def approx_distinct_batters_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct batters per season (HyperLogLog++)."""
+    return sketches.approx_distinct_batters(Tables.load(spark, data_dir).balls)
+
+
+def approx_innings_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile innings scores per season."""
+    return sketches.approx_innings_score_quantiles(Tables.load(spark, data_dir).balls)
+
+
+def top_matchups_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty batter-bowler pairs with the most deliveries (Misra-Gries summaries)."""
+    return sketches.heavy_hitter_pairs(Tables.load(spark, data_dir).balls)
+
+
+def sampled_run_rate_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season run rates estimated from a 1% Bernoulli sample of deliveries."""
+    return sketches.sampled_run_rate(Tables.load(spark, data_dir).balls)
