@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import hat_tricks, players, quality, scorecards, sketches, teams
+from crease.operators import graphs, hat_tricks, players, quality, scorecards, sketches, teams
 from crease.sources.tables import Tables, read_table
 
 
@@ -180,3 +180,18 @@ def top_matchups_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_run_rate_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season run rates estimated from a 1% Bernoulli sample of deliveries."""
     return sketches.sampled_run_rate(Tables.load(spark, data_dir).balls)
+
+
+def dismissal_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of players over the who-dismissed-whom graph."""
+    return graphs.dismissal_pagerank(Tables.load(spark, data_dir).balls)
+
+
+def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of players linked by playing in the same team in a match."""
+    return graphs.teammate_components(Tables.load(spark, data_dir).roster)
+
+
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting and bowling ratings adjusted for the strength of the opposition."""
+    return graphs.opponent_adjusted_ratings(Tables.load(spark, data_dir).balls)
