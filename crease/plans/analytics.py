@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import graphs, hat_tricks, players, quality, scorecards, sketches, teams
+from crease.operators import (
+    graphs, hat_tricks, models, players, quality, scorecards, sketches, teams)
 from crease.sources.tables import Tables, read_table
 
 
@@ -195,3 +196,26 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting and bowling ratings adjusted for the strength of the opposition."""
     return graphs.opponent_adjusted_ratings(Tables.load(spark, data_dir).balls)
+
+
+def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chasing side's win probability per second-innings delivery of held-out seasons."""
+    t = Tables.load(spark, data_dir)
+    return models.win_probability(t.balls, t.matches, t.teams)
+
+
+def first_innings_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected first-innings totals of held-out seasons from the six-over state."""
+    return models.first_innings_projection(Tables.load(spark, data_dir).balls)
+
+
+def wicket_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a wicket on each legal delivery of held-out seasons."""
+    t = Tables.load(spark, data_dir)
+    return models.wicket_probability(t.balls, t.players)
+
+
+def player_role_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players clustered into roles from their career profiles."""
+    t = Tables.load(spark, data_dir)
+    return models.player_roles(t.balls, t.players)
