@@ -4,54 +4,86 @@ Every sorted report carries ``pos``: a dense 1..n row number within its group
 (a season, or the whole report) on the report's metric and then fixed
 tie-breakers, so the order is fully determined and survives storage.
 
-Leaderboards rank aggregated rows (one per player and season, or per player and
-match), never raw deliveries.  Ranking within a season is a window partitioned
-by season.  When one window group would be too large for a single task, use
-:func:`add_pos_by_value`, which ranks inside (group, metric value) windows and
-adds offsets taken from a small per-value histogram, so no task sees more than
-one metric value of one group.
+A window partitioned by season would put a whole season's rows in one task,
+which does not survive a season holding a large share of the data.  Instead
+rows are range-partitioned on (group, order) -- the range partitioner samples
+the keys, so a large season is split across many partitions -- and sorted
+within each partition.  A row's position is then the number of rows of its
+group in earlier partitions (from a small count table with one row per
+partition and group) plus its place inside its own partition.
 """
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import col
 
 
+# Ranged frames persisted by add_pos, so a job can release them once the
+# positioned report is written.
+_PERSISTED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
+def release_positions() -> None:
+    """Unpersists the sorted frames kept for positions computed so far."""
+    for df in list(_PERSISTED):
+        df.unpersist()
+    _PERSISTED.clear()
+
+
+def _sort_orders(group: Sequence[str], order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(g).asc_nulls_first() for g in group] + [col(o) for o in order]
+
+
 def add_pos(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
             name: str = "pos") -> DataFrame:
-    """Adds ``name`` = row_number() within ``group`` ordered by ``order``."""
-    w = Window.partitionBy(*[F.col(g) for g in group]).orderBy(*[col(o) for o in order])
-    if not group:
-        w = Window.orderBy(*[col(o) for o in order])
+    """Adds ``name``: 1..n within ``group`` in ``order`` (ascending nulls first by default).
+
+    ``order`` should determine the order completely; rows equal in every sort
+    key are interchangeable.  The partition count is the session's shuffle
+    partition count, which adaptive execution may coalesce.  The sorted rows are
+    persisted so both uses see the same partitions; :func:`release_positions`
+    frees them after the result is written.
+    """
+    keys = _sort_orders(group, order)
+    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    _PERSISTED.add(ranged)
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
+    counts = ranged.groupBy(F.col("_part").alias("_cpart"), *renamed).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    gcols = [f"_g{i}" for i in range(len(group))]
+    before = (Window.partitionBy(*gcols) if gcols else Window.partitionBy()).orderBy(
+        "_cpart").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    cond = F.col("_part") == F.col("_cpart")
+    for i, g in enumerate(group):
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    # One row per (partition, group): bounded by partitions plus groups.
+    joined = ranged.join(F.broadcast(counts), cond, "inner")
+    pos = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
+    return joined.select(*df.columns, pos.cast("long").alias(name))
+
+
+def add_pos_window(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
+                   name: str = "pos") -> DataFrame:
+    """The same numbering with one window per group, for small inputs."""
+    w = (Window.partitionBy(*[F.col(g) for g in group]) if group else Window.partitionBy()
+         ).orderBy(*[col(o) for o in order])
     return df.withColumn(name, F.row_number().over(w).cast("long"))
 
 
 def add_pos_by_value(df: DataFrame, group: Sequence[str], metric: str, descending: bool,
                      tie_breakers: Sequence[Column | str], name: str = "pos") -> DataFrame:
-    """Same result as :func:`add_pos` with ``metric`` first, computed in two levels.
-
-    Rows are numbered inside each (group, metric) window by the tie-breakers; the
-    rows of better metric values in the same group give the offset.  The histogram
-    has one row per (group, metric value), so it is small next to the input.
-    """
+    """Same result as :func:`add_pos` with ``metric`` first."""
     m = F.col(metric)
-    metric_order = m.desc_nulls_last() if descending else m.asc_nulls_first()
-    inner = Window.partitionBy(*group, metric).orderBy(*[col(t) for t in tie_breakers])
-    ranked = df.withColumn("_rn", F.row_number().over(inner))
-    hist = df.groupBy(*group, metric).agg(F.count(F.lit(1)).alias("_n"))
-    outer = Window.partitionBy(*group) if group else Window.partitionBy()
-    hist = hist.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(outer.orderBy(metric_order).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    keys = [*group, metric]
-    joined = ranked.join(hist.select(*keys, "_offset"), on=[
-        ranked[k].eqNullSafe(hist[k]) for k in keys], how="inner")
-    out = joined.select(*[ranked[c] for c in df.columns],
-                        (hist["_offset"] + ranked["_rn"]).cast("long").alias(name))
-    return out
+    first = m.desc_nulls_last() if descending else m.asc_nulls_first()
+    return add_pos(df, group, [first, *tie_breakers], name)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.expressions import (
     INNINGS_BALL_TYPES, SEASON_BALL_TYPES, count_if, half_up, ratio_or_zero, zero_if_null)
-from crease.functions.ranking import add_pos
+from crease.functions.ranking import add_pos, add_pos_window
 
 SEASON_CARD_COLUMNS = [
     "season", "player_id", "player_name", "team", "matches", "innings", "not_outs", "runs",
@@ -132,8 +132,12 @@ def season_cards(balls: DataFrame, roster: DataFrame, players: DataFrame) -> Dat
 
 
 def rank_season_cards(cards: DataFrame, metric: str) -> DataFrame:
-    """Season cards with ``pos`` by ``metric`` descending, then player_id, team."""
-    return add_pos(cards, ["season"], [F.col(metric).desc(), "player_id", "team"])
+    """Season cards with ``pos`` by ``metric`` descending, then player_id, team.
+
+    One row per rostered player and season, so a season's window is bounded by
+    the players it fielded.
+    """
+    return add_pos_window(cards, ["season"], [F.col(metric).desc(), "player_id", "team"])
 
 
 def team_names(teams: DataFrame, prefix: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import count_if, figures, ratio_or_zero
-from crease.functions.ranking import add_pos, add_pos_by_value
+from crease.functions.ranking import add_pos, add_pos_by_value, add_pos_window
 
 SEASON_CARD_COLUMNS = [
     "season", "player_id", "player_name", "team", "matches", "innings", "overs", "runs",
@@ -151,8 +151,9 @@ def season_cards_with_figures(cards: DataFrame, spells: DataFrame) -> DataFrame:
 
 
 def rank_season_cards(cards: DataFrame, metric: str, descending: bool) -> DataFrame:
+    """Season cards ranked within the season; a season's window holds its bowlers."""
     m = F.col(metric).desc() if descending else F.col(metric).asc()
-    return add_pos(cards, ["season"], [m, "player_id", "team", "player_name"])
+    return add_pos_window(cards, ["season"], [m, "player_id", "team", "player_name"])
 
 
 def known_bowlers(df: DataFrame, players: DataFrame, col: str = "bowler") -> DataFrame:
@@ -185,8 +186,8 @@ def season_cards_with(cards: DataFrame, extra: DataFrame, name: str) -> DataFram
 
 def most_maidens(cards: DataFrame, overs: DataFrame, players: DataFrame) -> DataFrame:
     out = season_cards_with(cards, season_maidens(overs, players), "maidens")
-    return add_pos(out, ["season"], [F.col("maidens").desc(), "player_id", "team",
-                                     "player_name"])
+    return add_pos_window(out, ["season"], [F.col("maidens").desc(), "player_id", "team",
+                                            "player_name"])
 
 
 def most_dots(cards: DataFrame, spells: DataFrame, players: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import legal_ball
-from crease.functions.ranking import add_pos
+from crease.functions.ranking import add_pos_window
 from crease.operators.bowling import known_bowlers
 
 SPELL = ["season", "match_id", "bowler"]
@@ -84,7 +84,7 @@ def hat_trick_report(cards: DataFrame, overs: DataFrame, balls: DataFrame,
                    & (cards["player_id"] == counts["bowler"]), "inner")
     out = j.select(*[(counts["hat_tricks"].cast("long").alias(c) if c == "hat_tricks"
                       else cards[c]) for c in HAT_TRICK_COLUMNS])
-    return add_pos(out, ["season"], ["player_id", "team", "player_name"])
+    return add_pos_window(out, ["season"], ["player_id", "team", "player_name"])
 
 
 def wicket_streaks(balls: DataFrame, min_length: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.expressions import (
     count_if, half_up, is_batter_dismissal, legal_ball, overs_text, zero_if_null)
-from crease.functions.ranking import add_pos
+from crease.functions.ranking import add_pos_window
 
 INNINGS = ["match_id", "innings_no"]
 
@@ -138,7 +138,10 @@ def highest_team_totals(balls: DataFrame, top: int = 5) -> DataFrame:
         F.min("battingteam_sk").alias("batting_team_sk"),
         F.sum(team_runs()).alias("runs"),
         count_if(is_batter_dismissal()).alias("wickets"))
-    ranked = add_pos(inn, ["season"], [F.col("runs").desc(), "match_id", "innings_no"], "rank")
+    # A row-number window followed by a rank filter lets Spark keep only the top
+    # rows of each season on every partition before shuffling (group limit).
+    ranked = add_pos_window(inn, ["season"], [F.col("runs").desc(), "match_id", "innings_no"],
+                            "rank")
     return ranked.where(F.col("rank") <= top).select(
         *[F.col(c).cast("long").alias(c) for c in
           ["season", "rank", "match_id", "innings_no", "batting_team_sk", "runs", "wickets"]])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import count_if, half_up
-from crease.functions.ranking import add_pos
+from crease.functions.ranking import add_pos_window
 from crease.operators.scorecards import distinct_deliveries, team_runs
 
 
@@ -25,7 +25,8 @@ def season_points_table(matches: DataFrame) -> DataFrame:
         count_if(F.col("match_winner").isNull()).alias("no_result"))
     agg = (agg.withColumn("lost", F.col("played") - F.col("won") - F.col("no_result"))
            .withColumn("points", 2 * F.col("won") + F.col("no_result")))
-    ranked = add_pos(agg, ["season_year"], [F.col("points").desc(), F.col("won").desc(), "team"])
+    ranked = add_pos_window(agg, ["season_year"],
+                            [F.col("points").desc(), F.col("won").desc(), "team"])
     return ranked.select(
         F.col("season_year").cast("long").alias("season"), "team",
         *[F.col(c).cast("long").alias(c) for c in
