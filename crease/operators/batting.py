@@ -64,36 +64,62 @@ def season_batting(balls: DataFrame) -> DataFrame:
         count_if(F.col("runs") >= 100).alias("hundreds"))
 
 
-def batter_participation(roster: DataFrame, balls: DataFrame) -> DataFrame:
+def player_match_roles(balls: DataFrame) -> DataFrame:
+    """Per (match_id, season, player): what the deliveries say about the player.
+
+    One scan: each delivery is expanded into its striker, non-striker and
+    dismissed player, and one aggregation (combined map-side before the
+    shuffle) gives whether the player appeared at either end, whether they were
+    out, and their batting totals as striker (runs null when they never faced).
+    """
+    role = F.explode(F.array(
+        F.struct(F.col("striker").alias("player"), F.lit(True).alias("bat"),
+                 F.lit(False).alias("out")),
+        F.struct(F.col("non_striker").alias("player"), F.lit(False).alias("bat"),
+                 F.lit(False).alias("out")),
+        F.struct(F.col("player_out").alias("player"), F.lit(False).alias("bat"),
+                 F.lit(True).alias("out")))).alias("r")
+    rows = balls.select("match_id", "season", "runs_scored", "extra_type", role).where(
+        F.col("r.player").isNotNull())
+    bat = F.col("r.bat")
+    return rows.groupBy("match_id", "season", F.col("r.player").alias("player")).agg(
+        F.max((~F.col("r.out")).cast("int")).alias("appeared"),
+        F.max(F.col("r.out").cast("int")).alias("dismissed"),
+        F.sum(F.when(bat, F.col("runs_scored"))).alias("runs"),
+        count_if(bat & F.col("extra_type").isin(*SEASON_BALL_TYPES)).alias("balls_faced"),
+        count_if(bat & (F.col("runs_scored") == 4)).alias("fours"),
+        count_if(bat & (F.col("runs_scored") == 6)).alias("sixes"))
+
+
+def season_batting_from_roles(roles: DataFrame) -> DataFrame:
+    """Per (season, striker): runs, balls, boundaries, high score, fifties, hundreds."""
+    return roles.groupBy("season", F.col("player").alias("striker")).agg(
+        F.sum("runs").alias("runs"),
+        F.sum("balls_faced").alias("balls_faced"),
+        F.sum("fours").alias("fours"),
+        F.sum("sixes").alias("sixes"),
+        F.max("runs").alias("high_score"),
+        count_if((F.col("runs") >= 50) & (F.col("runs") < 100)).alias("fifties"),
+        count_if(F.col("runs") >= 100).alias("hundreds"))
+
+
+def batter_participation(roster: DataFrame, roles: DataFrame) -> DataFrame:
     """Per roster (season_year, player_id, player_team): matches, innings, not_outs.
 
     ``innings`` counts roster matches where the player was at either end on a
     delivery of the same season; ``not_outs`` is innings minus the roster matches
     in which any delivery (of any season) names the player as out.
     """
-    appeared = (balls
-                .select("match_id", "season",
-                        F.explode(F.array("striker", "non_striker")).alias("player"))
-                .where(F.col("player").isNotNull() & F.col("season").isNotNull())
-                .distinct()
-                .withColumn("appeared", F.lit(1)))
-    dismissed = (balls.where(F.col("player_out").isNotNull())
-                 .select("match_id", F.col("player_out").alias("player"))
-                 .distinct()
-                 .withColumn("dismissed", F.lit(1)))
     picks = roster.select("season_year", "player_id", "player_team", "match_id").distinct()
-    r = picks.alias("r")
-    a = appeared.alias("a")
-    d = dismissed.alias("d")
-    flagged = (r.join(a, (F.col("r.match_id") == F.col("a.match_id"))
-                      & (F.col("r.season_year") == F.col("a.season"))
-                      & (F.col("r.player_id") == F.col("a.player")), "left")
-                .join(d, (F.col("r.match_id") == F.col("d.match_id"))
-                      & (F.col("r.player_id") == F.col("d.player")), "left")
-                .select("r.season_year", "r.player_id", "r.player_team", "r.match_id",
-                        zero_if_null("a.appeared").alias("inn"),
-                        zero_if_null("d.dismissed").alias("out")))
-    return (flagged.groupBy("season_year", "player_id", "player_team").agg(
+    r = picks.alias("p")
+    x = roles.select("match_id", "season", "player", "appeared", "dismissed").alias("x")
+    j = r.join(x, (F.col("p.match_id") == F.col("x.match_id"))
+               & (F.col("p.player_id") == F.col("x.player")), "left")
+    per_pick = j.groupBy("p.season_year", "p.player_id", "p.player_team", "p.match_id").agg(
+        F.coalesce(F.max(F.when(F.col("x.season") == F.col("p.season_year"),
+                                F.col("x.appeared"))), F.lit(0)).alias("inn"),
+        F.coalesce(F.max("x.dismissed"), F.lit(0)).alias("out"))
+    return (per_pick.groupBy("season_year", "player_id", "player_team").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("inn").alias("innings"),
         F.sum("out").alias("outs"))
@@ -102,8 +128,9 @@ def batter_participation(roster: DataFrame, balls: DataFrame) -> DataFrame:
 
 def season_cards(balls: DataFrame, roster: DataFrame, players: DataFrame) -> DataFrame:
     """Season batting card of every rostered (season, player, team), zero rows included."""
-    part = batter_participation(roster, balls).alias("p")
-    season = season_batting(balls).alias("s")
+    roles = player_match_roles(balls)
+    part = batter_participation(roster, roles).alias("p")
+    season = season_batting_from_roles(roles).alias("s")
     names = players.select("player_id", "player_name").alias("n")
     j = (part.join(season, (F.col("p.season_year") == F.col("s.season"))
                    & (F.col("p.player_id") == F.col("s.striker")), "left")
