@@ -450,3 +450,24 @@ UNION ALL SELECT 'teams_info', CAST(COUNT(*) AS BIGINT) FROM teams_info"""
 DELIVERIES_EXPORT_BY_SEASON = """
 SELECT CAST(season AS BIGINT) AS season, CAST(COUNT(*) AS BIGINT) AS rows
 FROM ball_by_ball_info GROUP BY season"""
+
+
+def _profile_sql() -> str:
+    """One SELECT per (table, column): rows, nulls, exact distinct values, repeated rows."""
+    from crease.sources.schemas import DECLARED
+    tables = {name: [c for c, _ in cols] for name, cols in DECLARED.items()}
+    tables["landing_lines"] = ["batch_id", "file_name", "line_no", "line", "received_at"]
+    parts = []
+    for table, cols in tables.items():
+        repeated = (f"(SELECT COUNT(*) FROM {table}) - "
+                    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table}))")
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                f"CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(*) - COUNT(\"{c}\") AS BIGINT) "
+                f"AS null_count, CAST(COUNT(DISTINCT \"{c}\") AS BIGINT) AS distinct_count, "
+                f"CAST(({repeated}) AS BIGINT) AS repeated_rows FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DATA_QUALITY_PROFILE = _profile_sql()
