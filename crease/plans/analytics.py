@@ -219,3 +219,8 @@ def player_role_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players clustered into roles from their career profiles."""
     t = Tables.load(spark, data_dir)
     return models.player_roles(t.balls, t.players)
+
+
+def bowling_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bowler's economy, dots and wickets in powerplay, middle and death overs."""
+    return players.bowling_phase_economy(Tables.load(spark, data_dir).balls)

@@ -471,3 +471,25 @@ def _profile_sql() -> str:
 
 
 DATA_QUALITY_PROFILE = _profile_sql()
+
+BOWLING_PHASE_ECONOMY = f"""
+WITH p AS (
+  SELECT *, CASE WHEN over_id BETWEEN 1 AND 6 THEN 'powerplay'
+                 WHEN over_id BETWEEN 7 AND 15 THEN 'middle'
+                 WHEN over_id BETWEEN 16 AND 20 THEN 'death' END AS phase,
+         COALESCE(runs_scored, 0) + COALESCE(bowler_extras, 0) AS conceded
+  FROM {_D} d WHERE innings_no IN (1, 2) AND bowler IS NOT NULL
+), g AS (
+  SELECT season, bowler, phase, COUNT(*) FILTER (WHERE {_LEGAL}) AS legal_balls,
+         SUM(conceded) AS runs,
+         COUNT(*) FILTER (WHERE {_LEGAL} AND conceded = 0 AND COALESCE(extra_runs, 0) = 0)
+           AS dots,
+         COUNT(*) FILTER (WHERE bowler_wicket = 1) AS wickets
+  FROM p WHERE phase IS NOT NULL GROUP BY season, bowler, phase
+)
+SELECT CAST(season AS BIGINT) AS season, CAST(bowler AS BIGINT) AS player_id, phase,
+       CAST(legal_balls AS BIGINT) AS legal_balls, CAST(runs AS BIGINT) AS runs,
+       CAST(dots AS BIGINT) AS dots, CAST(wickets AS BIGINT) AS wickets,
+       {_half_up('runs', 'legal_balls', 6)} AS economy,
+       {_half_up('dots', 'legal_balls', 100)} AS dot_pct
+FROM g"""

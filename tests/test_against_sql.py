@@ -14,7 +14,7 @@ ANALYTICS = ["match_innings_totals", "partnerships", "fall_of_wickets", "over_by
              "ducks_per_season", "captain_records", "batting_position_stats",
              "batting_hand_splits", "bowling_skill_economy", "longest_scoring_streaks",
              "conventional_hat_tricks", "deliveries_dedupe", "referential_integrity",
-             "data_quality_profile"]
+             "data_quality_profile", "bowling_phase_economy"]
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
