@@ -1,4 +1,4 @@
-"""Models judged on held-out seasons."""
+"""Models scored on held-out seasons."""
 
 import bisect
 import math
