@@ -22,6 +22,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoint")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
@@ -31,6 +32,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def _release_caches(request):
+    """Frees cached frames (such as ranked reports) once each test is done."""
+    yield
+    if "spark" in request.fixturenames:
+        from crease.functions.ranking import release_positions
+        release_positions()
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
