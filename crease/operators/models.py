@@ -2,7 +2,9 @@
 
 Every feature is computed with DataFrame windows over one innings or one
 match, so feature building scales with the delivery table; Spark ML fits the
-models with distributed optimisers, and scoring is a plain transform.
+models with distributed optimisers, and scoring applies the fitted numbers
+(coefficients, scaling, cluster centres) as built-in column expressions, so no
+model object travels with the tasks.
 Training uses seasons up to ``last_train_season``; later seasons are scored.
 """
 
@@ -12,7 +14,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,33 @@ from crease.operators.scorecards import distinct_deliveries, team_runs
 LAST_TRAIN_SEASON = 2022
 
 
+def _scaled_terms(fitted, columns: list[str]) -> list:
+    """Column expressions of the standardised features of a fitted scaler stage."""
+    scaler = fitted.stages[1]
+    std = scaler.std.toArray()
+    mean = scaler.mean.toArray() if scaler.getWithMean() else [0.0] * len(columns)
+    return [(F.col(c) - float(m)) / float(sd) if sd > 0 else F.lit(0.0)
+            for c, m, sd in zip(columns, mean, std)]
+
+
+def _linear_score(fitted, columns: list[str]):
+    """Intercept plus coefficients times standardised features, as an expression.
+
+    Scoring with the fitted numbers as built-in expressions keeps model objects
+    out of task closures and keeps scoring inside generated code.
+    """
+    model = fitted.stages[-1]
+    terms = _scaled_terms(fitted, columns)
+    score = F.lit(float(model.intercept))
+    for w, t in zip(model.coefficients.toArray(), terms):
+        score = score + float(w) * t
+    return score
+
+
+def _probability(fitted, columns: list[str]):
+    return 1.0 / (1.0 + F.exp(-_linear_score(fitted, columns)))
+
+
 def _match_season(d: DataFrame) -> DataFrame:
     return d.groupBy("match_id").agg(F.min("season").alias("match_season"))
 
@@ -82,11 +110,10 @@ def win_probability(balls: DataFrame, matches: DataFrame, teams: DataFrame,
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
                            regParam=0.001)]).fit(train)
-    scored = model.transform(test)
-    return scored.select(F.col("match_id").cast("long").alias("match_id"),
-                         F.col("over_id").cast("long").alias("over_id"),
-                         F.col("ball_id").cast("long").alias("ball_id"),
-                         vector_to_array("probability")[1].alias("win_prob"))
+    return test.select(F.col("match_id").cast("long").alias("match_id"),
+                       F.col("over_id").cast("long").alias("over_id"),
+                       F.col("ball_id").cast("long").alias("ball_id"),
+                       _probability(model, CHASE_FEATURES).alias("win_prob"))
 
 
 def powerplay_states(balls: DataFrame, legal_mark: int = 36) -> DataFrame:
@@ -113,10 +140,11 @@ def first_innings_projection(balls: DataFrame,
     train = states.where(F.col("match_season") <= last_train_season)
     test = states.where(F.col("match_season") > last_train_season)
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="final_runs", loss="huber")]).fit(train)
-    return model.transform(test).select(F.col("match_id").cast("long").alias("match_id"),
-                                        F.col("prediction").alias("projected_total"))
+    return test.select(F.col("match_id").cast("long").alias("match_id"),
+                       _linear_score(model, features).alias("projected_total"))
 
 
 def _rate_table(train: DataFrame, key: str, prior: float, strength: float) -> DataFrame:
@@ -170,11 +198,11 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
         LogisticRegression(featuresCol="features", labelCol="wicket", maxIter=100,
                            regParam=0.05)]).fit(feats.where(
                                F.col("match_season") <= last_train_season))
-    scored = model.transform(feats.where(F.col("match_season") > last_train_season))
+    scored = feats.where(F.col("match_season") > last_train_season)
     return scored.select(
         *[F.col(c).cast("long").alias(c) for c in
           ["match_id", "innings_no", "over_id", "ball_id", "bowler", "striker"]],
-        vector_to_array("probability")[1].alias("wicket_prob"),
+        _probability(model, cols).alias("wicket_prob"),
         F.col("wicket").cast("long").alias("took_wicket"))
 
 
@@ -237,7 +265,15 @@ def player_roles(balls: DataFrame, players: DataFrame, clusters: int = 6,
         VectorAssembler(inputCols=ROLE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
         KMeans(featuresCol="features", k=clusters, seed=seed, predictionCol="cluster")]).fit(feats)
-    assigned = model.transform(feats)
+    terms = _scaled_terms(model, ROLE_FEATURES)
+    distances = [sum(((t - float(c)) * (t - float(c)) for t, c in zip(terms, centre)),
+                     F.lit(0.0)) for centre in model.stages[-1].clusterCenters()]
+    nearest = F.lit(0)
+    best = distances[0]
+    for k, d in enumerate(distances[1:], start=1):
+        nearest = F.when(d < best, F.lit(k)).otherwise(nearest)
+        best = F.least(best, d)
+    assigned = feats.withColumn("cluster", nearest)
     centres = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in ROLE_FEATURES])
     names = {r["cluster"]: _role_of_centre(r.asDict()) for r in centres.collect()}
     role = F.create_map(*[x for k, v in sorted(names.items()) for x in (F.lit(k), F.lit(v))])
