@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 _WORD_END = "</w>"
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 _SPACES = "\t\n\v\f\r\x85\xa0                　"
-_REMEMBERED = 400_000  # chunks of text whose encoding a worker keeps
+_REMEMBERED = 250_000  # chunks of text whose encoding a worker keeps
+_NEIGHBOURS = 500_000  # pairs of tokens of which it knows whether they may be neighbours
 _SLICE = 1 << 20  # characters or tokens handled at a time
 
 
@@ -104,7 +105,7 @@ class Vocabulary:
     def _fits(self, before: int | None, token: int) -> bool:
         key = (before, token)
         if (known := self._beside.get(key)) is None:
-            if len(self._beside) >= 2_000_000:
+            if len(self._beside) >= _NEIGHBOURS:
                 self._beside.clear()
             known = self._beside[key] = before is None or self._meeting(before, token) is None
         return known
@@ -228,15 +229,16 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
-            column, out, at = pc.fill_null(batch.column(len(keep)), ""), [], 0
+            column, at = pc.fill_null(batch.column(len(keep)), ""), 0
             sizes = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
             while at < len(column):  # a few hundred texts, or one long one
                 done = sizes[at - 1] if at else 0
                 to = max(at + 1, int(np.searchsorted(sizes, done + _SLICE, "right")))
-                out += vocabulary.encode(column.slice(at, to - at).to_pylist())
+                out = vocabulary.encode(column.slice(at, to - at).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*[c.slice(at, to - at) for c in batch.columns[:-1]],
+                     pa.array(out, pa.binary())], names=[*keep, ids])
                 at = to
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(out, pa.binary())], names=[*keep, ids])
 
     source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string"))
     schema = source.drop(text).withColumn(ids, F.lit(b"")).schema
@@ -259,14 +261,15 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str
         for batch in batches:
             column = pc.fill_null(batch.column(len(keep)), b"")
             ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False)) // 4
-            out, at = [], 0
+            at = 0
             while at < len(column):
                 done = int(ends[at - 1]) if at else 0
                 to = max(at + 1, int(np.searchsorted(ends, done + _SLICE, "right")))
-                out.append(_join(column.slice(at, to - at), ends[at:to] - done, tokens))
+                joined = _join(column.slice(at, to - at), ends[at:to] - done, tokens)
+                yield pa.RecordBatch.from_arrays(
+                    [*[c.slice(at, to - at) for c in batch.columns[:-1]], joined],
+                    names=[*keep, text])
                 at = to
-            joined = pa.chunked_array(out, pa.string()).combine_chunks()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], joined], names=[*keep, text])
 
     source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(ids))
     schema = source.drop(ids).withColumn(text, F.lit("")).schema

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, phrase_index
+from crease.llm import bpe, near_duplicates, phrase_index, toxicity
 from crease.sources.tables import read_table
 
 
@@ -36,3 +36,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
     return bpe.decode(encoded, word_tokenizer()).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and which one stays."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document by a model that never saw the held-out fifth's labels."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_on(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
