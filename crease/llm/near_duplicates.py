@@ -11,9 +11,12 @@ similarity of at least 0.75; a group is everything that links reach.
 3. Signatures are cut into bands.  Texts that agree in a band share a bucket, and each
    bucket ties its members to one centre: a star, so candidate pairs grow with the
    members and not with their square.
-4. Each pair is confirmed on both full sets.  Texts that a star leaves outside their
-   centre's group meet under another centre in the next round, until a round finds no
-   new link.
+4. Each pair is confirmed on both full sets.
+5. A text may be linked with others of its bucket but not with the centre.  Texts whose
+   buckets still hold several groups are therefore dealt again, into the smaller buckets
+   of texts that agree in two bands, each with a centre of its own.  Linked texts agree in
+   about ten bands and so meet in dozens of these.  This goes on, with other centres,
+   until a round finds no new link.
 
 Sets are compared as sets of 64-bit hashes.
 """
@@ -122,9 +125,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sketch(docs, doc_id, text).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
     texts = sketches.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
+        F.first("n_shingles").alias("n"))
     groups = _link(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")),
-                   texts.select("id", "bands"), root)
+                   texts.select("id", "n", "bands"), root)
     known = texts.select("digest", "id").join(groups, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
@@ -136,36 +140,52 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def _link(texts: DataFrame, bands: DataFrame, root: str) -> DataFrame:
     """(id, component) of every text that is linked with another."""
     spark = texts.sparkSession
-    members = bands.select("id", F.explode("bands").alias("bucket"))
+    members = bands.select("id", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members.join(shared.select("bucket"), "bucket").write.parquet(f"{root}/buckets")
     members = spark.read.parquet(f"{root}/buckets")
     texts.join(members.select("id").distinct(), "id").write.parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
     groups = spark.createDataFrame([], "id long, component long")
-    turn, links = 0, None
+    turn = 0
     while True:
-        pairs = _star_pairs(members, groups, turn)
-        _confirmed(pairs, texts).write.parquet(f"{root}/links/turn={turn}")
-        found = spark.read.parquet(f"{root}/links/turn={turn}")
+        _confirmed(_star_pairs(members, groups, turn), texts).write.parquet(f"{root}/links/{turn}")
+        found = spark.read.parquet(f"{root}/links/{turn}")
         if found.isEmpty():
             return groups
-        links = found if links is None else links.union(found)
-        groups, turn = connected_components(links), turn + 1
+        groups = connected_components(found.union(groups))
+        turn += 1
 
 
 def _star_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """(centre, id) candidates: each bucket's members with its centre of this turn, unless
-    links join the two already.  All buckets prefer centres in the same random order, so
-    that a group of copies gathers around few of them."""
-    labelled = members.join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    centres = labelled.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("c"),
-        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    return labelled.join(centres, "bucket").where(F.col("component") != F.col("c.component")
-                                                  ).select(F.col("c.id").alias("centre"),
-                                                           "id").distinct()
+    """(centre, id) candidates: each bucket's members with its centre of this turn.
+
+    Pairs that links join already, or whose set sizes alone rule a link out, are left out.
+    In the first turn all buckets prefer centres in the same random order, so that a group
+    of copies gathers around few of them.
+    """
+    order = F.xxhash64("id", F.lit(turn))
+    if turn:
+        members = members.join(groups, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        mixed = members.groupBy("bucket").agg(
+            F.min("component").alias("least"), F.max("component").alias("most")
+        ).where("least < most").select("bucket")
+        own = members.join(mixed, "bucket").groupBy("id", "n", "component").agg(
+            F.array_sort(F.collect_list("bucket")).alias("own"))
+        both = F.flatten(F.transform("own", lambda x: F.transform(
+            F.filter("own", lambda y: y >= x), lambda y: F.xxhash64(x, y))))
+        members = own.select("id", "n", "component", F.explode(both).alias("bucket"))
+        order = F.xxhash64("id", "bucket", F.lit(turn))
+    else:
+        members = members.withColumn("component", F.col("id"))
+    centres = members.groupBy("bucket").agg(
+        F.min(F.struct(order, "id", "n", "component")).alias("c"))
+    shared, of_all = SIMILARITY
+    return members.join(centres, "bucket").where(
+        (F.col("component") != F.col("c.component"))
+        & (of_all * F.least("n", "c.n") >= shared * F.greatest("n", "c.n"))
+    ).select(F.col("c.id").alias("centre"), "id").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:

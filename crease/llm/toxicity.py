@@ -103,15 +103,10 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     """
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS), np.zeros(BUCKETS, dtype=bool), -np.inf)
-    b, rng, docs = bags(pa.array(texts, pa.string())), np.random.default_rng(seed), []
-    for n in range(len(texts)):
-        words = b.word[b.first[n]:b.first[n + 1]]
-        sizes = np.diff(b.begin)[words]
-        at = np.repeat(b.begin[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        docs.append(np.unique(b.buckets[at], return_counts=True))
-    telling = _telling([ids for ids, _ in docs], toxic)
-    row = np.cumsum(telling) - 1
-    docs = [(row[ids[telling[ids]]], times[telling[ids]]) for ids, times in docs]
+    rng, telling = np.random.default_rng(seed), _telling(_ngrams(texts), toxic)
+    row, docs = (np.cumsum(telling) - 1).astype(np.int32), []
+    for ids, times in _ngrams(texts):
+        docs.append((row[ids[telling[ids]]], times[telling[ids]]))
     vectors = rng.uniform(-1, 1, (row[-1] + 1, DIMENSIONS)) / DIMENSIONS
     softmax, bias, moved = np.zeros((DIMENSIONS, 2)), np.zeros(2), np.full(len(vectors), 1e-4)
     weight = len(toxic) / (2 * np.bincount(toxic, minlength=2))
@@ -136,10 +131,23 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     return Model(weights, telling, float(bias[1] - bias[0]))
 
 
-def _telling(docs: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def _ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct n-grams, and in how many places of its distinct words they are."""
+    for start in range(0, len(texts), 100):
+        b = bags(pa.array(texts[start:start + 100], pa.string()))
+        for first, last in zip(b.first, b.first[1:]):
+            words = b.word[first:last]
+            sizes = np.diff(b.begin)[words]
+            at = np.repeat(b.begin[words] - np.cumsum(sizes) + sizes, sizes)
+            yield np.unique(b.buckets[at + np.arange(len(at))], return_counts=True)
+
+
+def _telling(docs: Iterator[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
     """Which n-grams stand in toxic documents more often than chance explains."""
-    every = np.bincount(np.concatenate(docs), minlength=BUCKETS)
-    in_toxic = np.bincount(np.concatenate([d for d, t in zip(docs, toxic) if t]), minlength=BUCKETS)
+    every, in_toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for (ids, _), label in zip(docs, toxic):
+        every[ids] += 1
+        in_toxic[ids] += label
     share = toxic.mean()
     above = (in_toxic - every * share) / np.sqrt(np.maximum(every, 1) * share * (1 - share))
     times = (in_toxic + 1) / (every - in_toxic + 1) * (1 - share) / share
