@@ -14,9 +14,10 @@ similarity of at least 0.75; a group is everything that links reach.
 4. Each pair is confirmed on both full sets.
 5. A text may be linked with others of its bucket but not with the centre.  Texts whose
    buckets still hold several groups are therefore dealt again, into the smaller buckets
-   of texts that agree in two bands, each with a centre of its own.  Linked texts agree in
-   about ten bands and so meet in dozens of these.  This goes on, with other centres,
-   until a round finds no new link.
+   of texts that agree in two bands.  Linked texts agree in about ten bands and so meet in
+   dozens of these.  The centre is now the text that was most like its partners so far: of
+   many edited copies, the one nearest to what they were made from.  A last pass deals once
+   more with random centres.
 
 Sets are compared as sets of 64-bit hashes.
 """
@@ -38,6 +39,7 @@ from crease.sources.workspace import run_folder
 SHINGLE = 5
 SIMILARITY = (3, 4)  # shared shingles to all shingles, as a fraction
 BANDS, ROWS = 24, 3  # a pair at the threshold shares no band once in 500,000 times
+PASSES = 3
 _BINS = BANDS * ROWS
 _PER_TASK_GROUP = 500  # candidates that are compared with one copy of their centre
 
@@ -146,18 +148,19 @@ def _link(texts: DataFrame, bands: DataFrame, root: str) -> DataFrame:
     members = spark.read.parquet(f"{root}/buckets")
     texts.join(members.select("id").distinct(), "id").write.parquet(f"{root}/texts")
     texts = spark.read.parquet(f"{root}/texts")
-    groups = spark.createDataFrame([], "id long, component long")
-    turn = 0
-    while True:
-        _confirmed(_star_pairs(members, groups, turn), texts).write.parquet(f"{root}/links/{turn}")
-        found = spark.read.parquet(f"{root}/links/{turn}")
-        if found.isEmpty():
-            return groups
-        groups = connected_components(found.union(groups))
-        turn += 1
-
-
-def _star_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    nothing = spark.createDataFrame([], "a long, b long, similarity double")
+    groups, links = nothing.select(F.col("a").alias("id"), F.col("b").alias("component")), nothing
+    for turn in range(PASSES):
+        candidates = _star_pairs(members, groups, links, turn)
+        _confirmed(candidates, texts).write.parquet(f"{root}/links/{turn}")
+        links = spark.read.parquet(f"{root}/links/{turn}")
+        groups = connected_components(
+            links.select("a", "b").union(groups.select("id", "component")))
+    return groups
+
+
+def _star_pairs(members: DataFrame, groups: DataFrame, links: DataFrame, turn: int
+                ) -> DataFrame:
     """(centre, id) candidates: each bucket's members with its centre of this turn.
 
     Pairs that links join already, or whose set sizes alone rule a link out, are left out.
@@ -173,10 +176,15 @@ def _star_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
         ).where("least < most").select("bucket")
         own = members.join(mixed, "bucket").groupBy("id", "n", "component").agg(
             F.array_sort(F.collect_list("bucket")).alias("own"))
-        both = F.flatten(F.transform("own", lambda x: F.transform(
+        pairs = F.flatten(F.transform("own", lambda x: F.transform(
             F.filter("own", lambda y: y >= x), lambda y: F.xxhash64(x, y))))
-        members = own.select("id", "n", "component", F.explode(both).alias("bucket"))
+        members = own.select("id", "n", "component", F.explode(pairs).alias("bucket"))
         order = F.xxhash64("id", "bucket", F.lit(turn))
+        if turn == 1:
+            ends = links.select(F.explode(F.array("a", "b")).alias("id"), "similarity")
+            members = members.join(ends.groupBy("id").agg(
+                F.avg("similarity").alias("likeness")), "id", "left")
+            order = F.struct(-F.coalesce("likeness", F.lit(0.0)), order)
     else:
         members = members.withColumn("component", F.col("id"))
     centres = members.groupBy("bucket").agg(
@@ -189,7 +197,7 @@ def _star_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The (a, b) of ``pairs`` whose full shingle sets are similar enough.
+    """(a, b, similarity) of the ``pairs`` whose full shingle sets are similar enough.
 
     A centre's candidates are dealt to as many groups as they need, each with its own
     copy of the centre's text, which comes first in the group's order.
@@ -203,7 +211,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     rows = dealt.union(centres).join(texts, "id").select(
         "centre", "part", (F.col("id") != F.col("centre")).alias("member"), "id", "text")
     return rows.repartition("centre", "part").sortWithinPartitions(
-        "centre", "part", "member").mapInArrow(_compare, "a long, b long")
+        "centre", "part", "member").mapInArrow(_compare, "a long, b long, similarity double")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,6 +228,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at_most = np.minimum(np.searchsorted(own, other), len(own) - 1)
                     both = int((own[at_most] == other).sum())
                     if of_all * both >= shared * (len(own) + len(other) - both):
-                        found.append((c, i))
+                        found.append((c, i, both / (len(own) + len(other) - both)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+                [pa.array([f[k] for f in found], kind)
+                 for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                names=["a", "b", "similarity"])
