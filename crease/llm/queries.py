@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, near_duplicates, phrase_index, toxicity
+from crease.llm import bpe, licenses, near_duplicates, personal_data, phrase_index, sharding, toxicity
 from crease.sources.tables import read_table
 
 
@@ -51,3 +51,50 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and every span."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(documents).select("doc_id", "personal_data")
+    base = F.filter("personal_data", lambda s: s["kind"] != personal_data.DISCOVERED)
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(personal_data.of_kind(F.col("personal_data"), k)).cast("long").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases in each document, where they stand, and all licences it names."""
+    text = F.coalesce("text", F.lit(""))
+    found = read_table(spark, data_dir, "documents").select(
+        "doc_id", text.alias("text"), licenses.count_words(text).alias("n_words"),
+        licenses.phrase_places(text).alias("places"),
+        licenses.detections(text).alias("notices"))
+    starts = F.transform("places", lambda p: p["start"])
+    base = F.transform("places", lambda p: p["label"])
+    more = F.transform("notices", lambda n: n["label"])
+    score = F.array_max(F.transform("notices", lambda n: n["score"]))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        licenses.words_before(F.col("text"), F.array_min(starts)).alias("first_word"),
+        licenses.words_before(F.col("text"), F.array_max(starts)).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, more)), ",").alias("labels"),
+        F.coalesce(score, F.when(F.size("places") > 0, 0.8), F.lit(0.0)).alias("score"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents, shuffled, into 24 shards and lists what each shard holds."""
+    path = sharding.write_shards(read_table(spark, data_dir, "documents"), shards=24)
+    text = F.coalesce("text", F.lit(""))
+    return spark.read.parquet(path).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        F.col("shard").cast("int").alias("shard"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
