@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, licenses, near_duplicates, personal_data, phrase_index, sharding, toxicity
+from crease.llm import bpe, licenses, near_duplicates, personal_data, phrase_index, sharding, toxicity, url_filter
 from crease.sources.tables import read_table
 
+#: Verdict, host and path prefix of the rules that decide URLs.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"),
+             ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"),
+             ("block", "net", "/fr/")]
+
 
 def word_tokenizer() -> str:
     """The word-level BPE file in the folder that TOKENIZER_DIR names."""
@@ -98,3 +103,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         F.col("shard").cast("int").alias("shard"), "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is accepted, by which rule or else by the URL models."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).drop("url")
