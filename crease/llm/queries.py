@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, licenses, near_duplicates, personal_data, phrase_index, sharding, toxicity, url_filter
+from crease.llm import (
+    bpe, licenses, near_duplicates, personal_data, phrase_index, sharding, toxicity, url_filter,
+    vector_graphs, warc)
 from crease.sources.tables import read_table
+from crease.sources.workspace import run_folder
 
 #: Verdict, host and path prefix of the rules that decide URLs.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"),
@@ -109,3 +112,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is accepted, by which rule or else by the URL models."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge(pages, URL_RULES).drop("url")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives all pages and reads the archives back: what each page's record holds."""
+    path = run_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each embedding belongs to, and which one stays."""
+    return vector_graphs.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
