@@ -11,30 +11,21 @@ the keys, so a large season is split across many partitions -- and sorted
 within each partition.  A row's position is then the number of rows of its
 group in earlier partitions (from a small count table with one row per
 partition and group) plus its place inside its own partition.
+
+Both need the same partitions.  The sorted rows are therefore written below the
+shared checkpoint folder once and read from there, so a report stays complete
+when it is read late, when caches are cleared or when executors are lost.
 """
 
 from __future__ import annotations
 
-import weakref
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import col
-
-
-# Ranged frames persisted by add_pos, so a job can release them once the
-# positioned report is written.
-_PERSISTED: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
-
-
-def release_positions() -> None:
-    """Unpersists the sorted frames kept for positions computed so far."""
-    for df in list(_PERSISTED):
-        df.unpersist()
-    _PERSISTED.clear()
+from crease.sources.workspace import run_folder
 
 
 def _sort_orders(group: Sequence[str], order: Sequence[Column | str]) -> list[Column]:
@@ -47,16 +38,14 @@ def add_pos(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
 
     ``order`` should determine the order completely; rows equal in every sort
     key are interchangeable.  The partition count is the session's shuffle
-    partition count, which adaptive execution may coalesce.  The sorted rows are
-    persisted so both uses see the same partitions; :func:`release_positions`
-    frees them after the result is written.
+    partition count, which adaptive execution may coalesce.
     """
     keys = _sort_orders(group, order)
-    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    _PERSISTED.add(ranged)
+    path = run_folder(df.sparkSession, "positions")
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .withColumn("_part", F.spark_partition_id())
+     .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
+    ranged = df.sparkSession.read.parquet(path)
     renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
     counts = ranged.groupBy(F.col("_part").alias("_cpart"), *renamed).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
@@ -67,8 +56,7 @@ def add_pos(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
     cond = F.col("_part") == F.col("_cpart")
     for i, g in enumerate(group):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_g{i}"))
-    # One row per (partition, group): bounded by partitions plus groups.
-    joined = ranged.join(F.broadcast(counts), cond, "inner")
+    joined = ranged.join(counts, cond, "inner")
     pos = F.col("_before") + (F.col("_row") - F.col("_first")) + 1
     return joined.select(*df.columns, pos.cast("long").alias(name))
 

@@ -46,8 +46,9 @@ def _with_originals(pages: DataFrame) -> DataFrame:
 
 def _dictionary(pages: DataFrame) -> bytes:
     """A dictionary for typical records, or nothing where there are too few to learn from."""
-    rows = pages.where(F.length("html") <= SAMPLE_CHARACTERS).orderBy(
-        F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS).select("page_id", "url", "html").collect()
+    short = pages.where(F.length("html") <= SAMPLE_CHARACTERS)
+    chosen = short.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_ROWS)
+    rows = short.join(F.broadcast(chosen), "page_id").select("page_id", "url", "html").collect()
     samples = [_record(r[0], r[1], r[2].encode(), "0" * 64, None, "") for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

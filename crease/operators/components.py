@@ -40,8 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if before == (before := seen.get):
             break
         pairs, step = _rewrite(stars), step + 1
+    # A vertex may have a loop besides its edge to the centre.
     return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
-        stars.select("v", "v")).distinct()
+        stars.select("v", "v")).groupBy("id").agg(F.min("component").alias("component"))
 
 
 def _rewrite(pairs: DataFrame) -> DataFrame:

@@ -162,8 +162,7 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
     seasons (the bowler's style as a fallback group), the phase of the innings
     and the match state before the ball (wickets down, balls bowled, run rate).
     """
-    d = distinct_deliveries(balls).where(legal_ball() & F.col("bowler").isNotNull()
-                                         & F.col("striker").isNotNull())
+    d = distinct_deliveries(balls)
     w = (Window.partitionBy("match_id", "innings_no").orderBy("over_id", "ball_id", "striker")
          .rowsBetween(Window.unboundedPreceding, -1))
     d = (d.join(_match_season(distinct_deliveries(balls)), "match_id")
@@ -171,7 +170,9 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
          .withColumn("wkts_before", F.coalesce(F.sum(F.col("player_out").isNotNull()
                                                      .cast("int")).over(w), F.lit(0)))
          .withColumn("runs_before", F.coalesce(F.sum(team_runs()).over(w), F.lit(0)))
-         .withColumn("balls_before", F.coalesce(F.count(F.lit(1)).over(w), F.lit(0))))
+         .withColumn("balls_before", F.coalesce(F.count(F.when(legal_ball(), 1)).over(w),
+                                                F.lit(0)))
+         .where(legal_ball() & F.col("bowler").isNotNull() & F.col("striker").isNotNull()))
     skills = players.select(F.col("player_id").alias("bowler"), "bowling_skill")
     d = d.join(skills, "bowler", "left").fillna({"bowling_skill": "unknown"})
     train = d.where(F.col("match_season") <= last_train_season)
@@ -224,7 +225,8 @@ def player_career_features(balls: DataFrame) -> DataFrame:
         F.sum(zero_if_null("runs_scored") + zero_if_null("bowler_extras")).alias("conceded"),
         F.count(F.when(F.col("bowler_wicket") == 1, 1)).alias("wickets"),
         F.count(F.when(F.col("over_id") >= 16, 1)).alias("death_balls"))
-    j = bat.join(bowl, "player_id", "full").fillna(0)
+    j = bat.join(bowl, "player_id", "full")
+    j = j.fillna(0, [c for c in j.columns if c != "position"])
     total = F.col("faced") + F.col("bowled")
     return j.where(total > 0).select(
         F.col("player_id").cast("long").alias("player_id"), "faced", "bowled",

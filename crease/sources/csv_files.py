@@ -14,14 +14,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crease.sources.schemas import REQUIRED, struct_type
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, mode: str = "FAILFAST",
-                   **options: str) -> DataFrame:
-    """A headed CSV file or folder of ``table`` under its declared schema."""
-    reader = spark.read.schema(struct_type(table)).option("header", "true").option("mode", mode)
+def read_csv_table(spark: SparkSession, path: str, table: str | StructType,
+                   mode: str = "FAILFAST", **options: str) -> DataFrame:
+    """A headed CSV file or folder under the declared schema of ``table``, or under ``table``
+    itself if it is a schema."""
+    schema = table if isinstance(table, StructType) else struct_type(table)
+    reader = spark.read.schema(schema).option("header", "true").option("mode", mode)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.csv(path)

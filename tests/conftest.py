@@ -34,11 +34,9 @@ def spark():
 
 @pytest.fixture(autouse=True)
 def _release_caches(request):
-    """Frees cached frames (such as ranked reports) once each test is done."""
+    """Frees cached frames once each test is done."""
     yield
     if "spark" in request.fixturenames:
-        from crease.functions.ranking import release_positions
-        release_positions()
         request.getfixturevalue("spark").catalog.clearCache()
 
 
