@@ -154,8 +154,9 @@ def _link(texts: DataFrame, bands: DataFrame, root: str) -> DataFrame:
         candidates = _star_pairs(members, groups, links, turn)
         _confirmed(candidates, texts).write.parquet(f"{root}/links/{turn}")
         links = spark.read.parquet(f"{root}/links/{turn}")
-        groups = connected_components(
-            links.select("a", "b").union(groups.select("id", "component")))
+        if not links.isEmpty():
+            groups = connected_components(
+                links.select("a", "b").union(groups.select("id", "component")))
     return groups
 
 
