@@ -30,15 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(
-        docs.columns)
+    return _without(docs, groups.where(~F.col("kept")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
     found = phrase_index.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(
-        docs.columns)
+    return _without(docs, found.where("n_hit > 0"))
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(
+        [F.col(f"`{c}`") for c in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,6 +32,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.words import numbered
+
 _WORD_END = "</w>"
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 _SPACES = "\t\n\v\f\r\x85\xa0                　"
@@ -242,7 +244,7 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
 
     source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(text).cast("string"))
     schema = source.drop(text).withColumn(ids, F.lit(b"")).schema
-    return source.mapInArrow(run, schema)
+    return numbered(source).mapInArrow(run, schema)
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded"
@@ -273,7 +275,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str
 
     source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(ids))
     schema = source.drop(ids).withColumn(text, F.lit("")).schema
-    return source.mapInArrow(run, schema)
+    return numbered(source).mapInArrow(run, schema)
 
 
 def _join(packed: pa.Array, ends: np.ndarray, tokens: pa.Array) -> pa.Array:

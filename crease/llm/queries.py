@@ -101,7 +101,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents, shuffled, into 24 shards and lists what each shard holds."""
     path = sharding.write_shards(read_table(spark, data_dir, "documents"), shards=24)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(path).select(
+    # Without documents there is no file to take the schema from.
+    stored = spark.read.schema("doc_id long, text string, slot long, shard int").parquet(path)
+    return stored.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         F.col("shard").cast("int").alias("shard"), "slot",

@@ -4,8 +4,8 @@ Every n-gram of a word, its ends marked, has a vector.  A text is the average of
 vectors of all telling n-grams of its distinct words, and a linear softmax turns that into
 the probability of the toxic class.  An n-gram is telling if it occurs more often in one
 class of the training documents than chance explains; leaving out the others keeps a few
-insults in a long text from being averaged away.  Vectors and softmax are trained together by stochastic gradient descent in
-numpy on a bounded sample of labelled documents.
+insults in a long text from being averaged away.  Vectors and softmax are trained together
+by stochastic gradient descent in numpy on a bounded sample of labelled documents.
 
 The softmax of an average is linear before its last step.  For scoring, each vector is
 therefore projected on the softmax weights once, and a text adds up single numbers: the
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.words import ALPHANUMERIC, find_words, mix
+from crease.llm.words import ALPHANUMERIC, find_words, mix, numbered
 
 BUCKETS = 1 << 21  # n-grams with the same hash share a vector
 DIMENSIONS = 8
@@ -99,7 +99,7 @@ def _sums(values: np.ndarray, begin: np.ndarray) -> np.ndarray:
 def train(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     """Trains vectors and softmax jointly; both classes weigh the same.
 
-    Without documents of both classes nothing is known to be toxic and all scores are 0.
+    Without documents of both classes nothing is known to be toxic and all scores are next to 0.
     """
     if len(set(toxic.tolist())) < 2:
         return Model(np.zeros(BUCKETS), np.zeros(BUCKETS, dtype=bool), -np.inf)
@@ -177,26 +177,29 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
     A column of that name is replaced.
     """
     source = docs.drop(column)
-    at, shared = source.columns.index("text"), _shared(docs, model)
+    names, shared = source.columns, _shared(docs, model)
+    at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array(shared.value.score(part.column(at)))],
-                names=[*part.schema.names, column])
+                names=[*names, column])
 
-    return source.mapInArrow(run, source.withColumn(column, F.lit(0.0)).schema)
+    return numbered(source).mapInArrow(run, source.withColumn(column, F.lit(0.0)).schema)
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
     """The documents that score less than ``threshold``, with all their columns."""
-    at, shared = docs.columns.index("text"), _shared(docs, model)
+    names, shared = docs.columns, _shared(docs, model)
+    at = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            yield part.filter(pa.array(shared.value.score(part.column(at)) < threshold))
+            kept = part.filter(pa.array(shared.value.score(part.column(at)) < threshold))
+            yield pa.RecordBatch.from_arrays(kept.columns, names=names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return numbered(docs).mapInArrow(run, docs.schema)
 
 
 def _shared(docs: DataFrame, model: Model):

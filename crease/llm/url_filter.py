@@ -150,7 +150,9 @@ def _threshold(source: DataFrame, models: UrlModels) -> float:
         seen[row["kind"], row["bin"]] = row["count"]
     share = np.cumsum(seen, axis=1) / np.maximum(seen.sum(axis=1, keepdims=True), 1)
     wrong = share[0] - (1 - share[1])  # accepted ones below, rejected ones above
-    return float(int(np.argmin(np.abs(wrong))) + 1) * 20 / _BINS - 10
+    best = np.flatnonzero(np.abs(wrong) == np.abs(wrong).min())
+    # Where a gap parts the kinds, its middle is the farthest from both.
+    return float((best[0] + best[-1]) / 2 + 1) * 20 / _BINS - 10
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:

@@ -14,6 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -109,3 +110,8 @@ def _tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         powers[0] = 1
         out.append(np.cumprod(powers, dtype=np.uint64))
     return codes, *out
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with plain column names: ``mapInArrow`` cannot take names that hold dots."""
+    return df.toDF(*[f"c{k}" for k in range(len(df.columns))])
