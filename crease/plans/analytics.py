@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators import (
     graphs, hat_tricks, models, players, quality, scorecards, sketches, teams)
 from crease.sources.tables import Tables, read_table
+from crease.sources.workspace import run_folder
 
 
 def match_innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +144,10 @@ def conventional_hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery table without exact repeats."""
-    return quality.deliveries_dedupe(Tables.load(spark, data_dir).balls)
+    """Writes the delivery table without exact repeats and returns what was written."""
+    path = run_folder(spark, "distinct-deliveries")
+    quality.deliveries_dedupe(Tables.load(spark, data_dir).balls).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 PROFILED_TABLES = ("ball_by_ball_info", "player_match_info", "matches_info", "player_info",
