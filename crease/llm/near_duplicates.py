@@ -18,6 +18,11 @@ similarity of at least 0.75; a group is everything that links reach.
    dozens of these.  The centre is now the text that was most like its partners so far: of
    many edited copies, the one nearest to what they were made from.  A last pass deals once
    more with random centres.
+6. Buckets that still hold several groups are finished by comparing all their texts across
+   groups.  Small buckets list their pairs.  Large ones, as texts on one template make them,
+   are joined where they share texts, and are compared in blocks: a task holds some hundred
+   texts and counts what each other text has in common with all of them at once.  The
+   largest group of such a bucket is never compared with itself.
 
 Sets are compared as sets of 64-bit hashes.
 """
@@ -29,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.words import SPACED, find_words, mix, runs
@@ -42,6 +47,7 @@ BANDS, ROWS = 24, 3  # a pair at the threshold shares no band once in 500,000 ti
 PASSES = 3
 _BINS = BANDS * ROWS
 _PER_TASK_GROUP = 500  # candidates that are compared with one copy of their centre
+_FEW = 32  # texts of a bucket whose pairs are listed
 
 
 def _shingles(texts: pa.Array) -> list[np.ndarray]:
@@ -155,11 +161,84 @@ def _link(texts: DataFrame, bands: DataFrame, root: str) -> DataFrame:
         _confirmed(candidates, texts).write.parquet(f"{root}/links/{turn}")
         links = spark.read.parquet(f"{root}/links/{turn}")
         if not links.isEmpty():
-            groups = connected_components(
-                links.select("a", "b").union(groups.select("id", "component")))
+            groups = _joined(groups, links)
+    mixed = _mixed(members, groups)
+    mixed.write.parquet(f"{root}/mixed")
+    mixed = spark.read.parquet(f"{root}/mixed")
+    _confirmed(_all_pairs(mixed.where(F.col("size") <= _FEW)), texts).write.parquet(f"{root}/links/few")
+    links = spark.read.parquet(f"{root}/links/few")
+    if not links.isEmpty():
+        groups = _joined(groups, links)
+    many = _mixed(mixed.where(F.col("size") > _FEW).select("id", "n", "bucket"), groups)
+    if not many.isEmpty():
+        _across_groups(many, texts).write.parquet(f"{root}/links/many")
+        groups = _joined(groups, spark.read.parquet(f"{root}/links/many"))
     return groups
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(links.select("a", "b").union(groups.select("id", "component")))
+
+
+def _mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(bucket, id, n, component, size) of the buckets that hold several groups."""
+    members = members.join(groups, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    mixed = members.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.count(F.lit(1)).alias("size")).where("least < most").select("bucket", "size")
+    return members.join(mixed, "bucket").select("bucket", "id", "n", "component", "size")
+
+
+def _similar_sizes(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    shared, of_all = SIMILARITY
+    return of_all * F.least(a, b) >= shared * F.greatest(a, b)
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """(centre, id) of all texts that share a bucket but not a group."""
+    others = members.select("bucket", F.col("id").alias("centre"), F.col("n").alias("centre_n"),
+                            F.col("component").alias("centre_component"))
+    return members.join(others, "bucket").where(
+        (F.col("centre") < F.col("id")) & (F.col("centre_component") != F.col("component"))
+        & _similar_sizes("n", "centre_n")).select("centre", "id").distinct()
+
+
+def _across_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, b) links between the groups of each bucket, enough of them to join what is linked.
+
+    Buckets that share texts are one cluster.  One end of each link lies outside the
+    cluster's largest group, so those texts are dealt into blocks that all others meet.
+    """
+    hubs = members.groupBy("bucket").agg(F.min("id").alias("a"))
+    clusters = connected_components(members.join(hubs, "bucket").select("a", F.col("id").alias("b")))
+    own = members.select("id", "component").distinct().join(
+        clusters.select("id", F.col("component").alias("cluster")), "id")
+    sizes = own.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n")).groupBy(
+        "cluster").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+    own = own.join(sizes.select(
+        "cluster", F.col("largest.component").alias("largest"),
+        F.ceil((F.col("n") - F.col("largest.n")) / _PER_TASK_GROUP).cast("int").alias("blocks"),
+        F.ceil(F.col("n") / _PER_TASK_GROUP).cast("int").alias("slices")), "cluster")
+
+    def dealt(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), parts).cast("int")
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    held = own.where(F.col("component") != F.col("largest")).select(
+        "cluster", dealt("blocks").alias("block"), each("slices").alias("slice"),
+        F.lit(False).alias("asks"), "id", "component")
+    asking = own.select("cluster", each("blocks").alias("block"), dealt("slices").alias("slice"),
+                        F.lit(True).alias("asks"), "id", "component")
+    return held.union(asking).join(texts, "id").select(
+        "cluster", "block", "slice", "asks", "id", "component", "text").repartition(
+        "cluster", "block", "slice").sortWithinPartitions(
+        "cluster", "block", "slice", "asks").mapInArrow(_compare_blocks, "a long, b long")
+
+
 def _star_pairs(members: DataFrame, groups: DataFrame, links: DataFrame, turn: int
                 ) -> DataFrame:
     """(centre, id) candidates: each bucket's members with its centre of this turn.
@@ -190,10 +269,8 @@ def _star_pairs(members: DataFrame, groups: DataFrame, links: DataFrame, turn: i
         members = members.withColumn("component", F.col("id"))
     centres = members.groupBy("bucket").agg(
         F.min(F.struct(order, "id", "n", "component")).alias("c"))
-    shared, of_all = SIMILARITY
     return members.join(centres, "bucket").where(
-        (F.col("component") != F.col("c.component"))
-        & (of_all * F.least("n", "c.n") >= shared * F.greatest("n", "c.n"))
+        (F.col("component") != F.col("c.component")) & _similar_sizes("n", "c.n")
     ).select(F.col("c.id").alias("centre"), "id").distinct()
 
 
@@ -234,3 +311,47 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array([f[k] for f in found], kind)
                  for k, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 names=["a", "b", "similarity"])
+
+
+class _Block:
+    """Texts that others are compared with, by an index of their shingles."""
+
+    def __init__(self, ids: list[int], components: list[int], sets: list[np.ndarray]):
+        self.ids, self.components = ids, np.array(components)
+        self.sizes = np.array([len(s) for s in sets])
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.owners = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)[order]
+
+    def links(self, component: int, own: np.ndarray) -> list[int]:
+        """One similar text of each other group that has any; those groups are one from then on."""
+        first = np.searchsorted(self.hashes, own)
+        counts = np.searchsorted(self.hashes, own, "right") - first
+        places = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(self.owners[places], minlength=len(self.ids))
+        shared, of_all = SIMILARITY
+        near = np.flatnonzero((of_all * both >= shared * (self.sizes + len(own) - both))
+                              & (self.components != component))
+        groups, at = np.unique(self.components[near], return_index=True)
+        self.components[np.isin(self.components, groups)] = component
+        return [self.ids[n] for n in near[at]]
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    group, held, block = None, [], None
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part, found = batch.slice(at, 500), []
+            *keys, asks, ids, components = (c.to_pylist() for c in part.columns[:6])
+            for key, asking, i, component, own in zip(
+                    zip(*keys), asks, ids, components, _shingles(part.column(6))):
+                if key != group:
+                    group, held, block = key, [], None
+                if not asking:
+                    held.append((i, component, own))
+                elif held:
+                    block = block or _Block(*map(list, zip(*held)))
+                    found += [(i, other) for other in block.links(component, own)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])

@@ -8,7 +8,8 @@ import plain
 import pytest
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, personal_data, phrase_index, queries, sharding, toxicity, url_filter, warc
+from crease.llm import (
+    bpe, near_duplicates, personal_data, phrase_index, queries, sharding, toxicity, url_filter, warc)
 
 JOBS = [queries.archived_pages, queries.near_duplicate_embeddings, queries.near_duplicate_documents,
         queries.personal_data_spans, queries.license_notices, queries.url_verdicts,
@@ -94,3 +95,16 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, small_dir):
     items = [tuple(r) for r in spark.read.parquet(f"{small_dir}/benchmark.parquet").select(
         "item_id", "text").collect()]
     assert not any(row[-1] for row in plain.contamination([(i, texts[i]) for i in kept], items))
+
+
+def test_near_duplicates_among_many_texts_on_one_template(spark):
+    """Each text is linked with one other (0.752) and just not with the rest (0.714)."""
+    template, rows = " ".join(f"t{n}" for n in range(104)), []
+    for pair in range(300):
+        both = " ".join(f"p{pair}w{n}" for n in range(3))
+        for end in "ab":
+            own = " ".join(f"p{pair}{end}{n}" for n in range(17))
+            rows.append((len(rows), f"{template} {both} {own}"))
+    found = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
