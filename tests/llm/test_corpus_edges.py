@@ -108,3 +108,15 @@ def test_near_duplicates_among_many_texts_on_one_template(spark):
     found = near_duplicates.near_duplicate_groups(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_equal_rows_are_scattered(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 2_000)
+    rows = [(None, None)] * 300 + [(1, "same text")] * 300 + [(n, f"text {n}") for n in range(2, 302)]
+    dealt = sharding.shuffle_into_shards(
+        spark.createDataFrame(rows, "doc_id long, text string"), 4).collect()
+    places = {(r["doc_id"], r["slot"] * 4 + r["shard"]) for r in dealt}
+    assert {place for _, place in places} == set(range(900))
+    for doc in (None, 1):
+        own = [place for i, place in places if i == doc]
+        assert len(own) == 300 and min(own) < 100 and max(own) >= 800
