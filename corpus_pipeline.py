@@ -5,8 +5,9 @@
 reads ``documents`` (with ``labels`` and ``benchmark``) below DATA_DIR.  Each stage gets
 the documents that the stage before it kept, from the Parquet files that it wrote.
 
-Rows that share a doc_id are one document: they go or stay together.  Documents without a
-doc_id, text or other values pass through every stage as documents with an empty text.
+Every row is a document of its own, whether or not it has a doc_id or shares it with others:
+the first stage numbers the rows, and the next two decide by that number.  Of repeated rows
+one stays.  Rows without a text are never duplicates and pass through every stage.
 """
 
 from __future__ import annotations
@@ -22,26 +23,32 @@ from crease.sources.tables import read_table
 from crease.sources.workspace import run_folder
 
 
+ROW = "row_id"  # the number of a row, from the first stage until the last that drops rows
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labelled ones, does not reject."""
-    return toxicity.drop_toxic(docs, toxicity.train_on(docs, read_table(spark, sf_dir, "labels")))
+    """Documents that the toxicity model, trained on the labelled ones, does not reject,
+    with a number for each row."""
+    model = toxicity.train_on(docs, read_table(spark, sf_dir, "labels"))
+    return toxicity.drop_toxic(docs, model).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the least id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.where(~F.col("kept")))
+    groups = near_duplicates.near_duplicate_groups(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first"))
+    return _only(docs, kept.select(f"first.{ROW}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
-    found = phrase_index.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    found = phrase_index.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), ROW)
+    return _only(docs, found.where("n_hit = 0").select(ROW)).drop(ROW)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(
-        [F.col(f"`{c}`") for c in docs.columns])
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    return docs.join(kept, ROW, "left_semi").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

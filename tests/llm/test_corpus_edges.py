@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 import numpy as np
 import plain
@@ -97,6 +99,26 @@ def test_pipeline_keeps_one_clean_document_of_each_group(spark, small_dir):
     assert not any(row[-1] for row in plain.contamination([(i, texts[i]) for i in kept], items))
 
 
+def test_pipeline_decides_row_by_row(spark, small_dir, tmp_path):
+    """Rows without an id, repeated rows and rows that share an id, all made up for the test."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    passage = items.where("size(split(text, ' ')) >= 12").first()["text"]
+    a, b, c = (" ".join(f"the {kind} house by the river has {n} windows" for n in range(40))
+               for kind in ("old", "green", "quiet"))
+    rows = [(None, a, "no id"), (None, a + " today", "no id"), (-5, b, "repeated"), (-5, b, "repeated"),
+            (-6, c, "clean"), (-6, passage, "passage"), (None, passage + " indeed", "passage")]
+    more = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.unionByName(more, allowMissingColumns=True).write.parquet(f"{tmp_path}/documents.parquet")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.read.parquet(f"{small_dir}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(kept.columns) == {*docs.columns, "token_ids", "n_tokens"} - {"text"}
+    marks = {source for _, _, source in rows}
+    assert Counter(r["source"] for r in kept.collect() if r["source"] in marks) == {
+        "no id": 1, "repeated": 1, "clean": 1}
+
+
 def test_near_duplicates_among_many_texts_on_one_template(spark):
     """Each text is linked with one other (0.752) and just not with the rest (0.714)."""
     template, rows = " ".join(f"t{n}" for n in range(104)), []
