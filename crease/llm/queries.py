@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crease.llm import (
     bpe, licenses, near_duplicates, personal_data, phrase_index, sharding, toxicity, url_filter,
-    vector_graphs, warc)
+    vector_graphs, vector_search, warc)
 from crease.sources.tables import read_table
 from crease.sources.workspace import run_folder
 
@@ -127,3 +127,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each embedding belongs to, and which one stays."""
     return vector_graphs.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return vector_search.nearest_neighbours(
+        read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
