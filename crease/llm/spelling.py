@@ -18,7 +18,10 @@ length, so that no edit can affect all grams of a word.
 
 from __future__ import annotations
 
+import re
+import string
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,19 +35,32 @@ SHORTEST = 7  # letters of a word
 TWICE = 2  # occurrences of a word
 USUAL = 10  # a form occurs so many times as often as its variant
 GRAMS = range(2, 9)
-COMMON = 1_000  # words with a gram, above which longer ones are used and lists divided
-RARE = 20_000  # a gram of the dictionary occurs in at least one of so many words
+COMMON = 300  # places of a gram, above which longer ones are used and lists divided
+RARE = 20_000  # a gram of the dictionary stands once in so many words, at least
 
 
 def word_runs(documents: DataFrame) -> DataFrame:
-    """(doc_id, word) of every run of Latin letters in every text, with A-Z in lower case."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return documents.select("doc_id", F.explode(F.regexp_extract_all(
-        lower, F.lit("[A-Za-zÀ-ÿ]+"), F.lit(0))).alias("word"))
+    """(doc_id, word) of every run of at least seven Latin letters in every text, with A-Z in
+    lower case."""
+    find = re.compile(f"[A-Za-zÀ-ÿ]{{{SHORTEST},}}").findall
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                found = [find(text or "") for text in part.column(1).to_pylist()]
+                rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(
+                    [w if w.islower() else w.translate(lower) for f in found for w in f],
+                    pa.string())], ["doc_id", "word"])
+
+    return documents.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {dict(documents.dtypes)['doc_id']}, word string")
 
 
 class GramDictionary:
-    """Grams with the number of words that hold them."""
+    """Grams with the number of places in words where they stand."""
 
     def __init__(self, counts: dict[str, int]):
         self.counts = counts
@@ -76,14 +92,16 @@ class GramDictionary:
         Grams before the edit stay unless one that starts no later could now go on past them;
         grams after it stay unless a new one could reach over them.
         """
-        size, before, after = len(word), [], []
-        starts, ends = zip(*grams)  # both ascend
+        before, after, size = [], [], len(word)
+        starts, ends = zip(*grams)  # both ascend, and so do the limits
+        first = last = 0
         for at in range(size + 1):
-            first = next((s for s in range(max(0, at - longest + 1), at - 1)
-                          if self.begun.get(word[s:at], size) <= longest), at)
+            while first < at - 1 and self.begun.get(word[first:at], size) > longest:
+                first += 1
             before.append(min(bisect_right(ends, at), bisect_left(starts, first)))
-            last = next((e for e in range(min(size, at + longest - 1), at + 1, -1)
-                         if self.inside.get(word[at:e], size) <= longest), at)
+            last = max(last, at + 1)
+            while last < size and self.inside.get(word[at:last + 1], size) <= longest:
+                last += 1
             after.append(len(grams) - max(bisect_left(starts, at), bisect_right(ends, last)))
         return len(grams) - min(min(map(int.__add__, before, after)),
                                 min(map(int.__add__, before, after[1:])))
@@ -98,12 +116,19 @@ class GramDictionary:
 def gram_dictionary(words: DataFrame) -> GramDictionary:
     """The dictionary for a table of different words.  Its size doesn't grow with the table:
     a text of n letters has n grams of each length, and each must be in a share of all words."""
-    starts = F.sequence(F.lit(1), F.length("word") - 1)
-    grams = F.flatten(F.transform(starts, lambda a: F.transform(
-        F.sequence(F.lit(GRAMS[0]), F.least(F.lit(GRAMS[-1]), F.length("word") - a + 1)),
-        lambda n: F.substring("word", a, n))))
-    counts = words.select(F.explode(F.array_distinct(grams)).alias("gram")).groupBy("gram").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= max(2, words.count() // RARE))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for word in batch.column(0).to_pylist():
+                found.update([word[a:a + n] for n in GRAMS for a in range(len(word) - n + 1)])
+            if len(found) > 500_000:
+                yield pa.RecordBatch.from_pydict({"gram": list(found), "n": list(found.values())})
+                found.clear()
+        if found:
+            yield pa.RecordBatch.from_pydict({"gram": list(found), "n": list(found.values())})
+
+    counts = words.select("word").mapInArrow(count, "gram string, n long").groupBy("gram").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= max(2, words.count() // RARE))
     known = dict(map(tuple, counts.collect()))
     return GramDictionary({g: n for g, n in known.items()
                            if len(g) == GRAMS[0] or known[g[:-1]] > COMMON})
@@ -116,9 +141,13 @@ def _signatures(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 5_000):
                 part = batch.slice(at, 5_000)
-                found = [(k, size, *gram) for k, word in enumerate(part.column(0).to_pylist())
-                         for size in (len(word), len(word) - 1) if size >= SHORTEST
-                         for gram in dictionary.signature(word, min(size // 2, GRAMS[-1]))]
+                found = []
+                for k, word in enumerate(part.column(0).to_pylist()):
+                    known, size = 0, len(word)
+                    for size in range(size, max(size - 2, SHORTEST - 1), -1):
+                        if known != (longest := min(size // 2, GRAMS[-1])):
+                            known, grams = longest, dictionary.signature(word, longest)
+                        found += [(k, size, *gram) for gram in grams]
                 if found:
                     rows, *columns = np.array(found, dtype=np.int32).T
                     yield pa.RecordBatch.from_arrays(
@@ -131,7 +160,9 @@ def _signatures(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """(a, a_n, b, b_n): all pairs of different words (word, n) one edit apart, each once."""
-    grams = _signatures(words, gram_dictionary(words))
+    spark, root = words.sparkSession, run_folder(words.sparkSession, "grams")
+    _signatures(words, gram_dictionary(words)).write.parquet(root)
+    grams = spark.read.parquet(root)
     length = F.col("end") - F.col("start")
     gram, around = F.substring("word", F.col("start") + 1, length), F.concat(
         F.substring("word", F.lit(1), F.col("start")), F.substring("word", F.col("end") + 1, F.length("word")))

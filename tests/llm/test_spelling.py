@@ -73,9 +73,9 @@ def test_an_edit_costs_no_more_grams_than_expected():
 
 
 def test_words_of_texts(spark):
-    docs = spark.createDataFrame([(1, "Don't ÉCOLE-x2y"), (2, None), (3, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "Don't ÉCOLIERS-x2ysilvers ordered"), (2, None), (3, "")], "doc_id long, text string")
     assert [tuple(r) for r in word_runs(docs).collect()] == [
-        (1, "don"), (1, "t"), (1, "École"), (1, "x"), (1, "y")]
+        (1, "Écoliers"), (1, "ysilvers"), (1, "ordered")]
 
 
 def test_empty_table(spark):
