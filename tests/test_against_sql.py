@@ -1,11 +1,17 @@
-"""Each DataFrame job agrees with its plain-SQL statement, on clean and on odd data."""
+"""Each DataFrame job agrees with its plain-SQL statement or with row-by-row Python, on clean
+and on odd data."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_as_sql, duck_over
+import bowling_plain
+from conftest import assert_same_as_sql, duck_over, normalise
 from crease.plans import analytics, analytics_sql, report_sql, reports
 
-REPORTS = reports.BATTING_REPORTS + reports.BOWLING_REPORTS
+PLAIN_REPORTS = ["bowling_most_wickets", "bowling_most_maidens", "bowling_most_dots",
+                 "bowling_best_average", "bowling_best_economy", "bowling_best_strike_rate",
+                 "bowling_hat_tricks"]
+REPORTS = [r for r in reports.BATTING_REPORTS + reports.BOWLING_REPORTS if r not in PLAIN_REPORTS]
 ANALYTICS = ["match_innings_totals", "partnerships", "fall_of_wickets", "over_by_over",
              "phase_run_rates", "highest_team_totals", "extras_by_bowling_team",
              "dismissal_breakdown", "season_points_table", "toss_decision_outcomes",
@@ -33,6 +39,14 @@ def test_report_matches_sql(spark, folder, con, name):
                        getattr(report_sql, name.upper()))
 
 
+@pytest.mark.parametrize("name", PLAIN_REPORTS)
+def test_report_matches_plain_python(spark, folder, name):
+    tables = [pq.read_table(f"{folder}/{t}.parquet").to_pylist()
+              for t in ("ball_by_ball_info", "player_match_info", "player_info")]
+    found = getattr(reports, name)(spark, folder).collect()
+    assert found and normalise(found) == normalise(bowling_plain.report(name, *tables))
+
+
 @pytest.mark.parametrize("name", ANALYTICS)
 def test_analytics_match_sql(spark, folder, con, name):
     assert_same_as_sql(getattr(analytics, name)(spark, folder), con,
