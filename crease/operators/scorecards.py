@@ -163,3 +163,20 @@ def dismissal_breakdown(balls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("dismissals"))
     return agg.select(F.col("season").cast("long").alias("season"), "how",
                       F.col("dismissals").cast("long").alias("dismissals"))
+
+
+def partnership_records(balls: DataFrame, players: DataFrame) -> DataFrame:
+    """The best partnerships for each wicket of each season, all that tie, with names."""
+    seasons = balls.groupBy(*(F.col(c).cast("long").alias(f"_{c}") for c in INNINGS)).agg(
+        F.min("season").cast("long").alias("season"))
+    stands = partnerships(balls).withColumnRenamed("partnership_no", "wicket_no").join(
+        seasons, (F.col("match_id") == F.col("_match_id"))
+        & F.col("innings_no").eqNullSafe(F.col("_innings_no")))
+    best = Window.partitionBy("season", "wicket_no").orderBy(F.col("runs").desc())
+    records = stands.withColumn("place", F.rank().over(best)).where("place = 1")
+    for side in ("batter_1", "batter_2"):
+        names = players.select(F.col("player_id").alias(f"_{side}"),
+                               F.col("player_name").alias(f"{side}_name"))
+        records = records.join(names, F.col(side) == F.col(f"_{side}"), "left")
+    return records.select("season", "wicket_no", "match_id", "innings_no", "batter_1",
+                          "batter_1_name", "batter_2", "batter_2_name", "runs", "balls")

@@ -87,3 +87,43 @@ def venue_summary(balls: DataFrame, matches: DataFrame) -> DataFrame:
                       F.col("first_innings_avg").cast("double").alias("first_innings_avg"),
                       F.col("defended").cast("long").alias("defended"),
                       F.col("chased").cast("long").alias("chased"))
+
+
+def match_result_reconciliation(matches: DataFrame, balls: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each match's result worked out from its deliveries, beside the recorded one.
+
+    The higher total of innings 1 and 2 wins: batting first by runs, batting second by the
+    wickets left.  At equal totals the match is a tie, which innings 3 and 4 (a super over) may
+    have decided.  ``status`` is ``no deliveries`` if one of the first two innings is missing,
+    else ``agrees`` or ``differs``; nulls equal nulls and text is compared exactly.
+    """
+    names = teams.select(F.col("team_sk").alias("sk"), "team_name")
+    innings = distinct_deliveries(balls).where(F.col("innings_no").between(1, 4)).groupBy(
+        "match_id", "innings_no").agg(
+        F.sum(team_runs()).alias("runs"), F.min("battingteam_sk").alias("sk"),
+        count_if(F.col("player_out").isNotNull()).alias("outs")).join(names, "sk", "left")
+    side = F.struct("runs", "outs", F.col("team_name").alias("team"))
+    played = innings.groupBy(F.col("match_id").alias("played")).agg(
+        *(F.max(F.when(F.col("innings_no") == n, side)).alias(f"i{n}") for n in range(1, 5)))
+
+    def higher(a: str, b: str) -> Column:
+        return F.when(F.col(f"{a}.runs") > F.col(f"{b}.runs"), F.col(f"{a}.team")).when(
+            F.col(f"{a}.runs") < F.col(f"{b}.runs"), F.col(f"{b}.team"))
+
+    known = F.col("i1").isNotNull() & F.col("i2").isNotNull()
+    lead = F.col("i1.runs") - F.col("i2.runs")
+    results = matches.join(played, F.col("match_id") == F.col("played"), "left").select(
+        F.col("match_id").cast("long").alias("match_id"), "match_winner", "win_type", "win_margin",
+        known.alias("known"),
+        F.when(known, F.when(lead == 0, higher("i3", "i4")).otherwise(higher("i1", "i2"))).alias(
+            "computed_winner"),
+        F.when(known, F.when(lead > 0, "runs").when(lead < 0, "wickets").otherwise("Tie")).alias(
+            "computed_type"),
+        F.when(known, F.when(lead > 0, lead).when(lead < 0, 10 - F.col("i2.outs"))).cast("long").alias(
+            "computed_margin"))
+    agrees = (F.col("computed_winner").eqNullSafe(F.col("match_winner"))
+              & F.col("computed_type").eqNullSafe(F.col("win_type"))
+              & F.col("computed_margin").eqNullSafe(F.col("win_margin")))
+    return results.select(
+        "match_id", "computed_winner", "computed_type", "computed_margin",
+        F.when(~F.col("known"), "no deliveries").when(agrees, "agrees").otherwise("differs").alias("status"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import (
-    graphs, hat_tricks, models, players, quality, scorecards, sketches, teams)
+    expectation, graphs, hat_tricks, models, players, quality, scorecards, sketches, teams)
 from crease.sources.tables import Tables, read_table
 from crease.sources.workspace import run_folder
 
@@ -227,3 +227,20 @@ def player_role_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 def bowling_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bowler's economy, dots and wickets in powerplay, middle and death overs."""
     return players.bowling_phase_economy(Tables.load(spark, data_dir).balls)
+
+
+def match_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match results worked out from deliveries, compared with the recorded ones."""
+    t = Tables.load(spark, data_dir)
+    return teams.match_result_reconciliation(t.matches, t.balls, t.teams)
+
+
+def batting_partnership_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best partnership for each wicket in each season."""
+    t = Tables.load(spark, data_dir)
+    return scorecards.partnership_records(t.balls, t.players)
+
+
+def player_runs_against_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of each batter's side and off each bowler against what the match state promised."""
+    return expectation.runs_against_expectation(Tables.load(spark, data_dir).balls)
