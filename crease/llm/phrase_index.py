@@ -230,8 +230,12 @@ def _spans(block: Block, phrases: list[Phrases], reach: int | None
     if not len(item):
         return
     doc = np.searchsorted(block.first, first, "right")
-    new = np.ones(len(item), dtype=bool)  # an item's phrases have one length
-    new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (first[1:] > last[:-1])
+    new = np.ones(len(item), dtype=bool)
+    new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1])
+    # An item in several rows has phrases of several lengths: a later one may end earlier.
+    base = np.cumsum(new) * (int(last.max()) + 1)
+    last = np.maximum.accumulate(last + base) - base
+    new[1:] |= first[1:] > last[:-1]
     starts = np.flatnonzero(new)
     ends = np.append(starts[1:], len(item)) - 1
     yield from zip(item[starts].tolist(), first[starts].tolist(), last[ends].tolist())
