@@ -37,18 +37,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of near-duplicates: the one with the least id."""
     groups = near_duplicates.near_duplicate_groups(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = groups.groupBy("component_id").agg(F.min(order).alias("first"))
-    return _only(docs, kept.select(f"first.{ROW}"))
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = groups.join(first, "component_id").where(F.col(ROW) != F.col(f"first.{ROW}"))
+    return _without(docs, copies.select(ROW))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
     found = phrase_index.benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"), ROW)
-    return _only(docs, found.where("n_hit = 0").select(ROW)).drop(ROW)
+    return _without(docs, found.where("n_hit > 0").select(ROW)).drop(ROW)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept, ROW, "left_semi").select([F.col(f"`{c}`") for c in docs.columns])
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Few rows are dropped, so that side of the join is the small one."""
+    return docs.join(dropped, ROW, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
