@@ -8,7 +8,8 @@ costs no more than its edges, and the number of rounds grows with the logarithm
 of the vertex count rather than with the longest path.
 
 Each round is written below the shared checkpoint folder and read back, which
-keeps plans short and limits what a lost executor costs.
+keeps plans short and limits what a lost executor costs.  Its tasks are as many as
+the edges need, so that a small graph doesn't leave thousands of tiny shuffle files.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from crease.sources.workspace import run_folder
 
 
+TASK_EDGES = 500_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Returns (id, component) for every vertex of ``edges``, an undirected (a, b) list.
 
@@ -39,22 +43,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = spark.read.schema(pairs.schema).parquet(f"{root}/{step}")
         if before == (before := seen.get):
             break
-        pairs, step = _rewrite(stars), step + 1
+        pairs, step = _rewrite(stars, before["n"] // TASK_EDGES + 1), step + 1
     # A vertex may have a loop besides its edge to the centre.
     return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
         stars.select("v", "v")).groupBy("id").agg(F.min("component").alias("component"))
 
 
-def _rewrite(pairs: DataFrame) -> DataFrame:
+def _rewrite(pairs: DataFrame, tasks: int) -> DataFrame:
     """One round over (u, v) with u >= v."""
+    pairs = pairs.coalesce(tasks)
     links = pairs.where("u > v")
     both = links.union(links.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select(
         "u", F.least("u", "m").alias("m"))
     larger = both.join(least, "u").where("v > u").select(
-        F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        F.col("v").alias("u"), F.col("m").alias("v")).coalesce(tasks)
     lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
     smaller = larger.join(lowest, "u").where("v > m").select(
         F.col("v").alias("u"), F.col("m").alias("v"))
     loops = pairs.where("u = v")
-    return smaller.union(lowest).union(loops).distinct()
+    return smaller.union(lowest).union(loops).coalesce(tasks).distinct().coalesce(tasks)
