@@ -210,10 +210,15 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
                  F.coalesce("n_near", F.lit(0)).alias("n_near"),
                  F.when(usual, -F.col("f.less")).alias("form_n")).write.parquet(f"{root}/forms")
     forms = spark.read.parquet(f"{root}/forms")
-    # Each form is ten times as frequent, so no chain has more than 18 links.
+    # Each round doubles the links that a root is away.  Each form is ten times as frequent as
+    # the one before it, so five rounds are enough for any chain.
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
-    for _ in range(5):
+    for turn in range(5):
+        roots.write.parquet(f"{root}/roots/{turn}")
+        roots = spark.read.parquet(f"{root}/roots/{turn}")
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
+        if roots.join(further, "root", "left_semi").isEmpty():
+            break
         roots = roots.join(further, "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"))
     return forms.join(roots, "word", "left").select(
