@@ -5,7 +5,8 @@ every vector is tied to near and diverse neighbours, and a few of them also to o
 away on upper levels.  Every vector then searches every shard of its label: it walks down
 the levels towards itself and, on the lowest, goes on as long as it meets vectors that are
 similar enough.  A sample of each search is compared with all vectors of the shard; if it
-missed any, the beam is doubled and the search repeated.
+missed any, the beam is doubled and the search repeated.  Where even the widest beam misses
+some, vectors are cut off from the graph, and the two shards are compared without it.
 
 Every link is confirmed by its cosine in double precision.  Equal vectors are one vector
 with a count throughout, and a search returns counts and a spanning forest instead of
@@ -136,8 +137,11 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             graph = Graph(*parts)
             audited, beam = np.linspace(0, len(ids) - 1, min(AUDITED, len(ids))).astype(int), BEAM
             truth = [np.count_nonzero(graph.vectors @ own[n] >= SIMILARITY) for n in audited]
-            while beam < len(others) and any(
-                    len(graph.near(own[n], beam)) < t for n, t in zip(audited, truth)):
+
+            def misses() -> bool:
+                return any(len(graph.near(own[n], beam)) < t for n, t in zip(audited, truth))
+
+            while (missed := misses()) and beam < len(others):
                 beam *= 2
             leader, counts, edges = {}, [], []
 
@@ -147,7 +151,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return node
 
             for n, i in enumerate(ids.tolist()):
-                found = graph.near(own[n], beam)
+                found = (np.flatnonzero(graph.vectors @ own[n] >= SIMILARITY) if missed
+                         else graph.near(own[n], beam))
                 found = found[others[found] != i]
                 counts.append(int(copies[found].sum()))
                 for other in others[found].tolist():
