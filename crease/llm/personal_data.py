@@ -32,7 +32,8 @@ _IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$"
-_CUED = r"(?<![\p{L}_])[\p{L}_]{2,30}+[\x20]?[:=#][\x20]?[\"'(<]?(?=[A-Za-z_-]{0,60}[0-9@+])[A-Za-z0-9+_][A-Za-z0-9@._+-]{4,60}"
+_CUED = (r"(?<![\p{L}_])[\p{L}_]{2,}+[\x20]?[:=#][\x20]?[\"'(<]?"
+         r"(?=[A-Za-z_-]*+[0-9@+])[A-Za-z0-9+_][A-Za-z0-9@._+-]{4,}+")
 _CUE = r"^([\p{L}_]+)[\x20]?[:=#][\x20]?[\"'(<]?"
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
