@@ -1,12 +1,13 @@
-"""Personal data in texts: e-mail and IP addresses, card and phone numbers, and identifiers
-that are found by the words that introduce them.
+"""Personal data in texts: e-mail and IP addresses, card and phone numbers, access keys, and
+identifiers that only their labels give away.
 
-Fixed patterns find the first four kinds.  They also are the seeds of a bootstrap: a word
-followed by a colon, equals or number sign ("phone:", "account no =") that introduces them
-is a pattern.  A pattern is trusted when most of the distinct values it introduces are
-known identifiers; then its other values become known too, and patterns are scored again,
-until no further pattern is trusted.  Only the graph of patterns and values, with one row
-for each pair, takes part in that, not the texts.
+Fixed patterns find the first kinds.  They also are the seeds of a bootstrap.  A label stands
+before a value with a colon, equals or number sign ("phone:", "account no =") or after it in
+brackets ("AB12345 (passport)").  A label is trusted when most of the distinct values beside
+it are known identifiers, or when it is one of a few words that say so themselves.  All
+values beside a trusted label become known, labels are scored again, and so on until no
+further label is trusted.  Only the graph of labels and values, with one row for each pair,
+takes part in that, not the texts.
 
 Everything is built-in DataFrame expressions.
 """
@@ -16,13 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.spans import find_all, find_where
+from crease.llm.spans import find_all, find_where, replace_spans
 from crease.sources.workspace import run_folder
 
 KINDS = ("email", "ip", "card", "phone")
+KEY = "key"
 DISCOVERED = "identifier"
-TRUSTED = 0.5  # share of a pattern's distinct values that must be known
-SUPPORT = 3  # known values that a trusted pattern introduces at least
+TRUSTED = 0.5  # share of a label's distinct values that must be known
+SUPPORT = 3  # known values that stand beside a trusted label at least
+#: Labels that need no evidence, as they are written before a value.
+SECRET_LABELS = ("password", "passwd", "passphrase", "secret", "api_key", "apikey", "access_token",
+                 "token", "ssn", "iban", "passport")
 
 # A run of local-part characters or digits can only match from its start, or from where the
 # last match ended (\G); saying so keeps long runs linear.
@@ -32,9 +37,19 @@ _IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}$"
-_CUED = (r"(?<![\p{L}_])[\p{L}_]{2,}+[\x20]?[:=#][\x20]?[\"'(<]?"
-         r"(?=[A-Za-z_-]*+[0-9@+])[A-Za-z0-9+_][A-Za-z0-9@._+-]{4,}+")
-_CUE = r"^([\p{L}_]+)[\x20]?[:=#][\x20]?[\"'(<]?"
+# Keys that services issue in a documented format: Amazon, GitHub, Slack, Google, Stripe, and
+# signed web tokens.
+_KEY = (r"(?<![A-Za-z0-9_])(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|xox[abprs]-[A-Za-z0-9-]{10,}+"
+        r"|AIza[0-9A-Za-z_-]{35}|[rs]k_(?:live|test)_[0-9A-Za-z]{16,}+"
+        r"|eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)(?![A-Za-z0-9_])")
+_KEY_START = r"A[KS]IA[0-9A-Z]|gh[pousr]_|xox[abprs]-|AIza|[rs]k_(?:live|test)_|eyJ"
+
+# A labelled value: a phone or card number with blanks, or a run that holds a digit, @ or +.
+_VALUE = (r"(?:\+[0-9][\x20().0-9-]{7,}[0-9]|[0-9]{4}(?:[\x20-][0-9]{4}){2}[\x20-][0-9]{1,7}"
+          r"|(?=[A-Za-z_.-]*+[0-9@+])(?=[A-Za-z0-9@._+-]{5})[A-Za-z0-9_+]++(?:[@.+-]++[A-Za-z0-9_]++)*+)")
+_LABEL_BEFORE = r"[\p{L}_]{2,}+[\x20]?[:=#][\x20]?[\"'(<]?"
+_BEFORE = rf"(?<![\p{{L}}_]){_LABEL_BEFORE}{_VALUE}"
+_AFTER = rf"(?<![A-Za-z0-9@._+-]){_VALUE}[\x20]?\([\p{{L}}_]{{2,}}+\)"
 _SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -79,20 +94,35 @@ def of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda s: s["kind"] == kind)
 
 
-def _overlaps(spans: Column, start: Column, end: Column) -> Column:
-    return F.exists(spans, lambda s: (s["start"] < end) & (s["end"] > start))
+def key_spans(text: Column) -> Column:
+    """Array of (kind, start, end) of access keys."""
+    text = F.coalesce(text, F.lit(""))
+    return _named(find_where(text.rlike(_KEY_START), text, _KEY), KEY)
+
 
+def _labelled(docs: DataFrame, text: str) -> DataFrame:
+    """(key, label, value, start, end, known) of every value with a label before or after it.
 
-def _introduced(docs: DataFrame, text: str) -> DataFrame:
-    """(key, pattern, value, start, end, known) of every value with an introducing word."""
-    source = docs.where(F.col(text).rlike(r"[\p{L}_][\x20]?[:=#][\x20]?[\"'(<]?[A-Za-z0-9+_]")).select(
-        _key(docs).alias("key"), F.explode(find_all(F.col(text), _CUED)).alias("s"),
-        base_spans(F.col(text)).alias("base"))
-    begin = F.col("s.start") + F.length(F.regexp_extract("s.value", _CUE, 0))
-    return source.select(
-        "key", F.lower(F.regexp_extract("s.value", _CUE, 1)).alias("pattern"),
-        F.regexp_replace("s.value", _CUE, "").alias("value"), begin.alias("start"),
-        F.col("s.end").alias("end"), _overlaps(F.col("base"), begin, F.col("s.end")).alias("known"))
+    Labels before a value end in a colon here, labels after it begin with one.
+    """
+    column = F.col(text)
+    before = find_where(column.rlike(r"[\p{L}_][\x20]?[:=#][\x20]?[\"'(<]?[A-Za-z0-9+_]"), column, _BEFORE)
+    after = find_where(column.rlike(r"[A-Za-z0-9_][\x20]?\([\p{L}_]{2,}+\)"), column, _AFTER)
+    found = docs.select(_key(docs).alias("key"), F.explode(F.concat(
+        F.transform(before, lambda s: F.struct(s.alias("span"), F.lit(True).alias("leads"))),
+        F.transform(after, lambda s: F.struct(s.alias("span"), F.lit(False).alias("leads"))))).alias("m"))
+    whole, leads = F.col("m.span.value"), F.col("m.leads")
+    label = F.when(leads, F.concat(F.regexp_extract(whole, r"^[\p{L}_]+", 0), F.lit(":"))).otherwise(
+        F.concat(F.lit(":"), F.regexp_extract(whole, r"\(([\p{L}_]+)\)$", 1)))
+    value = F.when(leads, F.regexp_replace(whole, "^" + _LABEL_BEFORE, "")).otherwise(
+        F.regexp_replace(whole, r"[\x20]?\([\p{L}_]+\)$", ""))
+    spans = found.select("key", F.lower(label).alias("label"), value.alias("value"), leads.alias("leads"),
+                         F.col("m.span.start").alias("from"), F.col("m.span.end").alias("to"))
+    size = F.length("value")
+    return spans.select(
+        "key", "label", "value", F.when(F.col("leads"), F.col("to") - size).otherwise(F.col("from")).alias("start"),
+        F.when(F.col("leads"), F.col("to")).otherwise(F.col("from") + size).alias("end"),
+        (F.size(F.concat(base_spans(F.col("value")), key_spans(F.col("value")))) > 0).alias("known"))
 
 
 def _key(docs: DataFrame) -> Column:
@@ -101,26 +131,27 @@ def _key(docs: DataFrame) -> Column:
 
 
 def discover(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(key, found): identifiers that trusted patterns introduce, as spans for each text."""
+    """(key, found): identifiers beside trusted labels, as spans for each text."""
     spark, root = docs.sparkSession, run_folder(docs.sparkSession, "personal-data")
-    _introduced(docs, text).write.parquet(f"{root}/introduced")
-    introduced = spark.read.parquet(f"{root}/introduced")
-    graph = introduced.groupBy("pattern", "value").agg(F.max("known").alias("known"))
-    trusted = spark.createDataFrame([], "pattern string")
-    size, turn = 0, 0
+    _labelled(docs, text).write.parquet(f"{root}/labelled")
+    labelled = spark.read.parquet(f"{root}/labelled")
+    graph = labelled.groupBy("label", "value").agg(F.max("known").alias("known"))
+    clear = F.col("label").isin([f"{word}:" for word in SECRET_LABELS])
+    trusted = graph.where(clear).select("label").distinct()
+    size, turn = -1, 0
     while True:
-        vouched = graph.join(trusted, "pattern", "left_semi").select("value").distinct()
+        vouched = graph.join(trusted, "label", "left_semi").select("value").distinct()
         known = graph.join(vouched.withColumn("vouched", F.lit(True)), "value", "left").withColumn(
             "known", F.col("known") | F.col("vouched").isNotNull())
-        scored = known.groupBy("pattern").agg(
+        scored = known.groupBy("label").agg(
             F.count_if("known").alias("good"), F.count(F.lit(1)).alias("all"))
-        scored.where((F.col("good") >= SUPPORT) & (F.col("good") >= TRUSTED * F.col("all"))).select(
-            "pattern").write.parquet(f"{root}/trusted/{turn}")
+        enough = (F.col("good") >= SUPPORT) & (F.col("good") >= TRUSTED * F.col("all"))
+        scored.where(clear | enough).select("label").write.parquet(f"{root}/trusted/{turn}")
         trusted = spark.read.parquet(f"{root}/trusted/{turn}")
         if size == (size := trusted.count()):
             break
         turn += 1
-    new = introduced.where(~F.col("known")).join(trusted, "pattern", "left_semi")
+    new = labelled.where(~F.col("known")).join(trusted, "label", "left_semi")
     return new.groupBy("key").agg(F.array_sort(F.collect_set(F.struct(
         F.lit(DISCOVERED).alias("kind"), "start", "end"))).alias("found"))
 
@@ -134,7 +165,7 @@ def find(docs: DataFrame, column: str = "personal_data") -> DataFrame:
     docs = docs.drop(column)
     found = discover(docs).select(F.col("key").alias("_key"), F.col("found").alias("_found"))
     keyed = docs.withColumn("_key", _key(docs))
-    spans = F.concat(base_spans(F.col("text")), F.coalesce("_found", F.array().cast(_SPAN)))
+    spans = F.concat(base_spans(F.col("text")), key_spans(F.col("text")), F.coalesce("_found", F.array().cast(_SPAN)))
     return keyed.join(found, "_key", "left").select(
         *[F.col(f"`{c}`") for c in docs.columns], spans.alias(column))
 
@@ -144,14 +175,6 @@ def mask(docs: DataFrame) -> DataFrame:
 
     Of overlapping spans, the later one covers only what the earlier one left.
     """
-    text = F.coalesce("text", F.lit(""))
-    order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(order, start, lambda done, s: F.when(s["start"] < done["at"], F.struct(
-        F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(
-                done["out"], F.substr(text, done["at"] + 1, s["start"] - done["at"]),
-                F.lit("["), s["kind"], F.lit("]")).alias("out"))),
-        lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
+    masked = replace_spans(F.coalesce("text", F.lit("")), F.col("_spans"))
     return find(docs, "_spans").withColumn(
         "text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).drop("_spans")

@@ -65,7 +65,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: counts by kind, and every span."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data.find(documents).select("doc_id", "personal_data")
-    base = F.filter("personal_data", lambda s: s["kind"] != personal_data.DISCOVERED)
+    base = F.filter("personal_data", lambda s: s["kind"].isin(*personal_data.KINDS))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
