@@ -43,6 +43,13 @@ def split_url(url: Column) -> tuple[Column, Column]:
             F.coalesce(path, F.lit("")))
 
 
+def _model_text(url: Column, host: Column) -> Column:
+    """What the models read: the whole URL, query string included, but for its scheme."""
+    at = F.instr(url, "://")
+    return F.coalesce(F.when(at > 0, F.concat(host, F.substr(url, at + 3 + F.length(host)))).otherwise(url),
+                      F.lit(""))
+
+
 def match_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """(rule, verdict) of the longest fitting rule, or null.
 
@@ -164,7 +171,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     host, path = split_url(F.col("url"))
     kept = pages.drop("host", "path", "rule", "verdict")
     rows = kept.withColumns({"host": host, "path": path})
-    text = F.concat("host", "path").alias("url")
+    text = _model_text(F.col("url"), host).alias("url")
     rows = rows.withColumn("_rule", match_rule(F.col("host"), F.col("path"), rules))
     models = train(rows.select(text, F.col("_rule.verdict").alias("verdict")))
     shared = pages.sparkSession.sparkContext.broadcast(models)
@@ -173,7 +180,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     def score(urls: pd.Series) -> pd.Series:
         return pd.Series(shared.value.score(pa.array(urls, pa.string())))
 
-    accepted = F.when(score(F.concat("host", "path")) >= models.threshold, "allow").otherwise("block")
+    accepted = F.when(score(text) >= models.threshold, "allow").otherwise("block")
     return rows.select(*[F.col(f"`{c}`") for c in kept.columns], "host", "path",
                        F.col("_rule.rule").alias("rule"),
                        F.coalesce("_rule.verdict", accepted).alias("verdict"))

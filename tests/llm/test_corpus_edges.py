@@ -142,3 +142,12 @@ def test_equal_rows_are_scattered(spark, monkeypatch):
     for doc in (None, 1):
         own = [place for i, place in places if i == doc]
         assert len(own) == 300 and min(own) < 100 and max(own) >= 800
+
+
+def test_url_models_read_query_strings(spark):
+    urls = [(f"http://site{n}.com/view?story=news-{n}",) for n in range(300)]
+    urls += [(f"http://site{n}.net/es/?offer=casino-{n}",) for n in range(300)]
+    alike = ["http://page.org/view?story=news-7", "http://page.org/view?offer=casino-7"]
+    found = {r["url"]: r["verdict"] for r in url_filter.judge(
+        spark.createDataFrame(urls + [(u,) for u in alike], "url string"), queries.URL_RULES).collect()}
+    assert [found[u] for u in alike] == ["allow", "block"]
