@@ -8,7 +8,8 @@ costs no more than its edges, and the number of rounds grows with the logarithm
 of the vertex count rather than with the longest path.
 
 Each round is written below the shared checkpoint folder and read back, which
-keeps plans short and limits what a lost executor costs.  Its tasks are as many as
+keeps plans short and limits what a lost executor costs; the round before it is then
+removed.  Its tasks are as many as
 the edges need, so that a small graph doesn't leave thousands of tiny shuffle files.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from crease.sources.workspace import run_folder
+from crease.sources.workspace import Workspace
 
 
 TASK_EDGES = 500_000
@@ -30,17 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     included.  Edges with a null end are ignored; a vertex linked only with
     itself is its own component.
     """
-    spark, root = edges.sparkSession, run_folder(edges.sparkSession, "components")
+    rounds = Workspace(edges.sparkSession, "components")
     known = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     pairs = known.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     step, before = 0, None
     while True:
         seen = Observation(f"components{step}")
         mark = F.xxhash64("u", "v")
-        pairs.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(mark).alias("x"),
-                      F.sum(F.shiftrightunsigned(mark, 32)).alias("s")
-                      ).write.parquet(f"{root}/{step}")
-        stars = spark.read.schema(pairs.schema).parquet(f"{root}/{step}")
+        stars = rounds.write(str(step), pairs.observe(
+            seen, F.count(F.lit(1)).alias("n"), F.bit_xor(mark).alias("x"),
+            F.sum(F.shiftrightunsigned(mark, 32)).alias("s")))
+        if step:
+            rounds.remove(str(step - 1))
         if before == (before := seen.get):
             break
         pairs, step = _rewrite(stars, before["n"] // TASK_EDGES + 1), step + 1
