@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.words import SPACED, find_words, mix, runs
 from crease.operators.components import connected_components
-from crease.sources.workspace import run_folder
+from crease.sources.workspace import Workspace
 
 SHINGLE = 5
 SIMILARITY = (3, 4)  # shared shingles to all shingles, as a fraction
@@ -129,14 +129,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     the one with ``kept``.  A text with fewer than five words is one shingle of them all;
     a null text or one without words has none and is linked with nothing.
     """
-    spark, root = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
-    sketch(docs, doc_id, text).write.parquet(f"{root}/sketches")
-    sketches = spark.read.parquet(f"{root}/sketches")
+    work = Workspace(docs.sparkSession, "near-duplicates")
+    sketches = work.write("sketches", sketch(docs, doc_id, text))
     texts = sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
         F.first("n_shingles").alias("n"))
     groups = _link(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")),
-                   texts.select("id", "n", "bands"), root)
+                   texts.select("id", "n", "bands"), work)
     known = texts.select("digest", "id").join(groups, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("least"))
     component = F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
@@ -145,34 +144,31 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         (F.col("doc_id") == component).alias("kept"))
 
 
-def _link(texts: DataFrame, bands: DataFrame, root: str) -> DataFrame:
+def _link(texts: DataFrame, bands: DataFrame, work: Workspace) -> DataFrame:
     """(id, component) of every text that is linked with another."""
-    spark = texts.sparkSession
     members = bands.select("id", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members.join(shared.select("bucket"), "bucket").write.parquet(f"{root}/buckets")
-    members = spark.read.parquet(f"{root}/buckets")
-    texts.join(members.select("id").distinct(), "id").write.parquet(f"{root}/texts")
-    texts = spark.read.parquet(f"{root}/texts")
-    nothing = spark.createDataFrame([], "a long, b long, similarity double")
+    members = work.write("buckets", members.join(shared.select("bucket"), "bucket"))
+    texts = work.write("texts", texts.join(members.select("id").distinct(), "id"))
+    nothing = work.spark.createDataFrame([], "a long, b long, similarity double")
     groups, links = nothing.select(F.col("a").alias("id"), F.col("b").alias("component")), nothing
     for turn in range(PASSES):
         candidates = _star_pairs(members, groups, links, turn)
-        _confirmed(candidates, texts).write.parquet(f"{root}/links/{turn}")
-        links = spark.read.parquet(f"{root}/links/{turn}")
+        links = work.write(f"links-{turn}", _confirmed(candidates, texts))
+        if turn:
+            work.remove(f"links-{turn - 1}")
         if not links.isEmpty():
             groups = _joined(groups, links)
-    mixed = _mixed(members, groups)
-    mixed.write.parquet(f"{root}/mixed")
-    mixed = spark.read.parquet(f"{root}/mixed")
-    _confirmed(_all_pairs(mixed.where(F.col("size") <= _FEW)), texts).write.parquet(f"{root}/links/few")
-    links = spark.read.parquet(f"{root}/links/few")
+    mixed = work.write("mixed", _mixed(members, groups))
+    work.remove("buckets", f"links-{PASSES - 1}")
+    links = work.write("few", _confirmed(_all_pairs(mixed.where(F.col("size") <= _FEW)), texts))
     if not links.isEmpty():
         groups = _joined(groups, links)
     many = _mixed(mixed.where(F.col("size") > _FEW).select("id", "n", "bucket"), groups)
     if not many.isEmpty():
-        _across_groups(many, texts).write.parquet(f"{root}/links/many")
-        groups = _joined(groups, spark.read.parquet(f"{root}/links/many"))
+        groups = _joined(groups, work.write("many", _across_groups(many, texts)))
+        work.remove("many")
+    work.remove("texts", "mixed", "few")
     return groups
 
 
