@@ -3,31 +3,29 @@ language models.
 
 The URLs that rules decide are the training text: one model of accepted, one of rejected
 ones.  Each predicts the next character from up to five before it, falling back smoothly to
-shorter contexts it has seen.  A URL's score is the difference of its log-likelihoods per
-character.  The threshold is set where the models, without the URL's own counts, err
-equally often on both kinds of decided URLs.
-
-All decided URLs are counted on Spark.  n-grams share a counter by their hash, so the
-models have a fixed size, whatever the corpus.
+shorter contexts.  A URL's score is the difference of its log-likelihoods per character.  The
+threshold is set where the models, without the URL's own counts, err equally often on both
+kinds of decided URLs.
+
+The models are tables of exact counts that grow with the URLs.  Characters are predicted from
+nothing first, then from one character before them, and so on: each longer n-gram takes the
+prediction of the n-gram without its first character.  At most an alphabet of n-grams shares
+such an ending, so no key of these joins is hot.  Every different URL counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from crease.llm.words import mix
+from crease.sources.workspace import Workspace
 
-COUNTERS = 1 << 19
 ORDER = 6  # characters of the longest n-gram
 _BACKOFF = 4.0  # weight of the shorter context's prediction, in observations
+_UNSEEN = 1 / 100  # the chance of any character before anything is counted
 _BINS = 2000  # of the score histogram that the threshold is read from
 VERDICTS = ("allow", "block")
 
@@ -64,123 +62,97 @@ def match_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return found
 
 
-def _ngrams(urls: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Counters of the n-gram that ends at each character, by length, and each one's URL.
+@F.pandas_udf(ArrayType(StringType()))
+def _ngrams(urls: pd.Series) -> pd.Series:
+    """The n-gram of full length that ends at each character of a URL and at its end mark."""
+    padded = ("\t" * (ORDER - 1) + urls.str.replace("[0-9]", "0", regex=True) + "\n")
+    return padded.map(lambda u: [u[k:k + ORDER] for k in range(len(u) - ORDER + 1)])
+
 
-    URLs end in a mark, and n-grams do not reach into the URL before.
+def _predictions(grams: DataFrame) -> DataFrame:
+    """Log-likelihood ratios of accepted to rejected for each (gram, allow, block) of counts.
+
+    ``ratio`` is for URLs that neither model has counted; ``ratio_allow`` and ``ratio_block``
+    are for those that one of them has, and leave the URL's own count out.
     """
-    texts = pc.binary_join_element_wise(
-        pc.replace_substring_regex(pc.fill_null(urls, ""), "[0-9]", "0"), "\n", "")
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer("".join(texts.to_pylist()).encode(), dtype=np.uint8).astype(np.uint64)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    total, out = np.zeros(len(data), dtype=np.uint64), []
+    shorter = None
     for n in range(1, ORDER + 1):
-        shifted = np.zeros_like(data)
-        shifted[n - 1:] = data[:len(data) - n + 1] + np.uint64(1)
-        shifted[place < n - 1] = 0
-        total += shifted * np.uint64(pow(0x100000001B3, n, 1 << 64))
-        out.append((mix(total + np.uint64(n << 58)) % np.uint64(COUNTERS)).astype(np.int64))
-    return out, owner
-
-
-@dataclass(frozen=True)
-class UrlModels:
-    """Counters of both models, and the score from which URLs are accepted."""
-
-    counts: np.ndarray  # 2 x COUNTERS
-    threshold: float = 0.0
-
-    def score(self, urls: pa.Array, decided: np.ndarray | None = None) -> np.ndarray:
-        """Log-likelihood ratio per character of accepted to rejected.
-
-        ``decided`` (0 or 1, the model that counted each URL) takes the URL's own counts out.
-        """
-        grams, owner = _ngrams(urls)
-        logs = []
-        for k, counts in enumerate(self.counts):
-            own = 0 if decided is None else (decided[owner] == k).astype(np.int64)
-            chance = np.full(len(owner), 1 / 100)
-            before = np.full(len(owner), counts.sum() / ORDER)
-            for at in grams:
-                seen = np.maximum(counts[at] - own, 0)
-                chance = (np.minimum(seen, before) + _BACKOFF * chance) / (before + _BACKOFF)
-                before = np.zeros(len(owner))
-                before[1:] = np.maximum(counts[at[:-1]] - (own if decided is None else own[:-1]), 0)
-            logs.append(np.bincount(owner, np.log(chance), len(urls)))
-        return (logs[0] - logs[1]) / np.maximum(np.bincount(owner, minlength=len(urls)), 1)
-
-
-def train(decided: DataFrame) -> UrlModels:
-    """Counts the n-grams of all ``decided`` (url, verdict) rows and sets the threshold."""
-    source = decided.where(F.col("verdict").isin(*VERDICTS)).select(
-        "url", (F.col("verdict") == VERDICTS[1]).cast("int").alias("kind"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, COUNTERS), dtype=np.int64)
-        for batch in batches:
-            grams, owner = _ngrams(batch.column(0))
-            kind = batch.column(1).to_numpy(zero_copy_only=False)[owner]
-            for k in (0, 1):
-                for at in grams:
-                    total[k] += np.bincount(at[kind == k], minlength=COUNTERS)
-        used = np.flatnonzero(total.any(axis=0))
-        for start in range(0, len(used), 1 << 16):
-            part = used[start:start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array(total[0, part]), pa.array(total[1, part])],
-                names=["at", "allow", "block"])
-
-    table = source.mapInArrow(count, "at long, allow long, block long").groupBy("at").agg(
-        F.sum("allow").alias("allow"), F.sum("block").alias("block")).toArrow()
-    counts = np.zeros((2, COUNTERS), dtype=np.int64)
-    for k, name in enumerate(VERDICTS):
-        counts[k, table["at"].to_numpy()] = table[name].to_numpy()
-    return UrlModels(counts, _threshold(source, UrlModels(counts)))
-
-
-def _threshold(source: DataFrame, models: UrlModels) -> float:
-    shared = source.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kind = batch.column(1).to_numpy(zero_copy_only=False)
-            value = np.clip(shared.value.score(batch.column(0), kind), -10, 10)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.floor((value + 10) * _BINS / 20).astype(np.int64)), batch.column(1)],
-                names=["bin", "kind"])
-
-    bins = source.mapInArrow(score, "bin long, kind int").groupBy("bin", "kind").count().collect()
+        level = grams.groupBy(F.substr("gram", F.lit(ORDER - n + 1)).alias("gram")).agg(
+            *[F.sum(k).alias(k) for k in VERDICTS])
+        context = Window.partitionBy(F.substr("gram", F.lit(1), F.lit(n - 1)))
+        level = level.withColumns({f"{k}_all": F.sum(k).over(context) for k in VERDICTS})
+        if shorter is not None:
+            level = level.withColumn("ending", F.substr("gram", F.lit(2))).join(shorter, "ending")
+
+        def chance(kind: str, own: int) -> Column:
+            before = F.lit(_UNSEEN) if shorter is None else F.col(f"shorter_{kind}_{own}")
+            return ((F.greatest(F.col(kind) - own, F.lit(0)) + _BACKOFF * before)
+                    / (F.greatest(F.col(f"{kind}_all") - own, F.lit(0)) + _BACKOFF))
+
+        chances = {(k, own): chance(k, own) for k in VERDICTS for own in (0, 1)}
+        shorter = level.select(F.col("gram").alias("ending"), *[
+            c.alias(f"shorter_{k}_{own}") for (k, own), c in chances.items()])
+    allow, allow_own, block, block_own = (
+        F.log(f"shorter_{k}_{own}") for k in VERDICTS for own in (0, 1))
+    return shorter.select(F.col("ending").alias("gram"), (allow - block).alias("ratio"),
+                          (allow_own - block).alias("ratio_allow"),
+                          (allow - block_own).alias("ratio_block"))
+
+
+def score(urls: DataFrame) -> DataFrame:
+    """(url, verdict, score) of each different row of ``urls`` (url, verdict), none null in url.
+
+    Rows with a verdict of :data:`VERDICTS` train the models and are scored without their own
+    counts.  Scores are above 0 for URLs that are more like the accepted ones.
+    """
+    work = Workspace(urls.sparkSession, "url-models")
+    urls = work.write("urls", urls.select("url", "verdict").distinct().withColumn(
+        "id", F.monotonically_increasing_id()))
+    places = urls.select("id", "verdict", F.explode(_ngrams("url")).alias("gram"))
+    counts = work.write("counts", places.groupBy("gram").agg(
+        *[F.count_if(F.col("verdict").eqNullSafe(k)).alias(k) for k in VERDICTS]))
+    models = work.write("models", _predictions(counts))
+    ratio = F.when(F.col("verdict") == VERDICTS[0], F.col("ratio_allow")).when(
+        F.col("verdict") == VERDICTS[1], F.col("ratio_block")).otherwise(F.col("ratio"))
+    scores = places.join(models, "gram").groupBy("id").agg(F.avg(ratio).alias("score"))
+    scored = work.write("scores", urls.join(scores, "id").select("url", "verdict", "score"))
+    work.remove("urls", "counts", "models")
+    return scored
+
+
+def _accepted(scored: DataFrame) -> Column:
+    """Whether a ``score`` is high enough, by the scores of the decided URLs."""
+    place = (F.greatest(F.least("score", F.lit(10.0)), F.lit(-10.0)) + 10) * _BINS / 20
+    bins = scored.where(F.col("verdict").isin(*VERDICTS)).groupBy(
+        "verdict", F.floor(place).cast("int").alias("bin")).count().collect()
+    kinds = {row["verdict"] for row in bins}
+    if len(kinds) < 2:
+        return F.lit(kinds != {VERDICTS[1]})
     seen = np.zeros((2, _BINS + 1))
     for row in bins:
-        seen[row["kind"], row["bin"]] = row["count"]
-    share = np.cumsum(seen, axis=1) / np.maximum(seen.sum(axis=1, keepdims=True), 1)
-    wrong = share[0] - (1 - share[1])  # accepted ones below, rejected ones above
-    best = np.flatnonzero(np.abs(wrong) == np.abs(wrong).min())
+        seen[VERDICTS.index(row["verdict"]), row["bin"]] = row["count"]
+    share = np.cumsum(seen, axis=1) / seen.sum(axis=1, keepdims=True)
+    wrong = np.abs(share[0] - (1 - share[1]))  # accepted ones below, rejected ones above
+    best = np.flatnonzero(wrong == wrong.min())
     # Where a gap parts the kinds, its middle is the farthest from both.
-    return float((best[0] + best[-1]) / 2 + 1) * 20 / _BINS - 10
+    return F.col("score") >= float((best[0] + best[-1]) / 2 + 1) * 20 / _BINS - 10
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Adds host, path, rule and verdict to every row, replacing columns of these names.
 
     URLs that no rule fits get the models' verdict; without decided URLs of both kinds that
-    is the one kind there is, or allow.
+    is the one kind there is, or allow.  A null URL is judged like an empty one.
     """
     host, path = split_url(F.col("url"))
     kept = pages.drop("host", "path", "rule", "verdict")
-    rows = kept.withColumns({"host": host, "path": path})
-    text = _model_text(F.col("url"), host).alias("url")
-    rows = rows.withColumn("_rule", match_rule(F.col("host"), F.col("path"), rules))
-    models = train(rows.select(text, F.col("_rule.verdict").alias("verdict")))
-    shared = pages.sparkSession.sparkContext.broadcast(models)
-
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(pa.array(urls, pa.string())))
-
-    accepted = F.when(score(text) >= models.threshold, "allow").otherwise("block")
-    return rows.select(*[F.col(f"`{c}`") for c in kept.columns], "host", "path",
-                       F.col("_rule.rule").alias("rule"),
-                       F.coalesce("_rule.verdict", accepted).alias("verdict"))
+    rows = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("page"),
+                       _model_text(F.col("url"), host).alias("url"),
+                       host.alias("host"), path.alias("path")).withColumn(
+        "found", match_rule(F.col("host"), F.col("path"), rules))
+    scored = score(rows.select("url", F.col("found.verdict").alias("verdict")))
+    verdicts = scored.where(F.col("verdict").isNull()).select(
+        "url", F.when(_accepted(scored), VERDICTS[0]).otherwise(VERDICTS[1]).alias("scored"))
+    return rows.join(verdicts, "url", "left").select(
+        "page.*", "host", "path", F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", "scored").alias("verdict"))
