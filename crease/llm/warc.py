@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.sources.workspace import Workspace
+
 REVISIT_BYTES = 100  # shorter contents are always stored
 SAMPLE_ROWS, SAMPLE_CHARACTERS = 600, 20_000  # records the dictionary is trained on
 DICTIONARY_BYTES = 64 << 10
@@ -34,14 +36,25 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
-    """(page_id, url, payload, digest, original): ``original`` is null for responses."""
+    """(page_id, url, payload, digest, original): ``original`` is null for responses.
+
+    Ids and digests alone tell which pages are revisits.  Contents are then matched by page,
+    so that those of many equal pages are not gathered in one task.
+    """
+    work = Workspace(pages.sparkSession, "page-digests")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    first = rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest").agg(
-        F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return rows.join(first, "digest", "left").select(
-        "page_id", "url", "payload", "digest",
-        F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("original"))
+    digests = work.write("digests", rows.where(F.octet_length("payload") >= REVISIT_BYTES).select(
+        "page_id", "digest"))
+    first = work.write("first", digests.groupBy("digest").agg(
+        F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    revisits = work.write("revisits", digests.join(first, "digest").where(
+        F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))).select(
+        F.col("page_id").alias("page"), F.col("digest").alias("content"), "original").distinct())
+    work.remove("digests", "first")
+    return rows.join(revisits, F.col("page_id").eqNullSafe(F.col("page"))
+                     & (F.col("digest") == F.col("content")), "left").select(
+        "page_id", "url", "payload", "digest", "original")
 
 
 def _dictionary(pages: DataFrame) -> bytes:
@@ -56,7 +69,7 @@ def _dictionary(pages: DataFrame) -> bytes:
         return b""
 
 
-def _record(page: int, url: str | None, payload: bytes, digest: str, original: int | None,
+def _record(page: int | None, url: str | None, payload: bytes, digest: str, original: int | None,
             date: str) -> bytes:
     """One response or revisit record; control characters in a URL are percent-encoded."""
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n"
@@ -64,7 +77,7 @@ def _record(page: int, url: str | None, payload: bytes, digest: str, original: i
     block = http if original is not None else http + payload
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}",
+            f"WARC-Record-ID: <urn:page:{'' if page is None else page}>", f"WARC-Date: {date}",
             *([f"WARC-Target-URI: {target}"] if target else []),
             f"WARC-Payload-Digest: sha256:{digest}",
             *([f"WARC-Refers-To: <urn:page:{original}>", f"WARC-Profile: {_PROFILE}"]
@@ -76,7 +89,8 @@ def _record(page: int, url: str | None, payload: bytes, digest: str, original: i
 def write_archives(pages: DataFrame, path: str) -> int:
     """Writes all ``pages`` (page_id, url, html) below ``path``; returns the record count.
 
-    A null html is an empty page; a null url leaves the record without a target.
+    A null html is an empty page; a null url leaves the record without a target.  A page
+    without an id revisits an equal one that has an id, else it is a response of its own.
     """
     dictionary, date = _dictionary(pages), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -156,7 +170,8 @@ def _records(content: pa.Buffer) -> Iterator[dict]:
         return dict(x.split(": ", 1) for x in lines.decode().split("\r\n")[1:])
 
     def page(name: str | None) -> int | None:
-        return int(name.removeprefix("<urn:page:").removesuffix(">")) if name else None
+        number = (name or "").removeprefix("<urn:page:").removesuffix(">")
+        return int(number) if number else None
 
     while fields := head():
         http, _, payload = take(int(fields["Content-Length"])).partition(b"\r\n\r\n")
