@@ -2,6 +2,8 @@
 
 import pytest
 
+from builders import deliveries
+from crease.operators.scorecards import distinct_deliveries
 from crease.plans import analytics, reports
 
 
@@ -26,3 +28,14 @@ def test_delivery_scan_reads_only_needed_columns(spark, small_dir):
 def test_per_innings_work_reuses_the_dedupe_partitioning(spark, small_dir):
     plan = executed(analytics.match_innings_totals(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_dedupe_shuffles_only_columns_in_use(spark, small_dir):
+    plan = executed(analytics.venue_summary(spark, small_dir))
+    shuffled = plan.split("REPARTITION_BY_COL")[1].splitlines()[1].split("xxhash64")[0]
+    assert "runs_scored" in shuffled and "fielders" not in shuffled
+
+
+def test_dedupe_tells_nulls_in_different_columns_apart(spark):
+    rows = [{"caught": 1, "bowled": None}, {"caught": None, "bowled": 1}, {"caught": None, "bowled": 1}]
+    assert distinct_deliveries(deliveries(spark, rows)).count() == 2
