@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from crease.functions.expressions import count_if, legal_ball
 from crease.operators.scorecards import INNINGS, distinct_deliveries, team_runs
+from crease.sources.workspace import Workspace
 
 
 def runs_against_expectation(balls: DataFrame) -> DataFrame:
     """Per season, role (batting or bowling) and player: deliveries, runs and expected runs.
 
     Deliveries that share a place (over and ball of an innings) share its state and its
-    expectation.  Nothing is expected after an innings' last place.
+    expectation.  Nothing is expected after an innings' last place.  The states are written once,
+    each with the one that follows it, and looked up in the small table of what states are worth.
     """
     places = distinct_deliveries(balls).groupBy(*INNINGS, "over_id", "ball_id").agg(
         F.sum(team_runs()).alias("runs"), count_if(legal_ball()).alias("legal"),
@@ -28,16 +30,23 @@ def runs_against_expectation(balls: DataFrame) -> DataFrame:
     order = Window.partitionBy(*INNINGS).orderBy("over_id", "ball_id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     onward = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    states = places.select(
+    legal = F.coalesce(F.sum("legal").over(before), F.lit(0))
+    wickets = F.coalesce(F.sum("outs").over(before), F.lit(0))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.lead(F.lit(1)).over(order).isNull()
+    states = Workspace(balls.sparkSession, "innings-states").write("states", places.select(
         *INNINGS, "over_id", "ball_id", "balls",
-        F.coalesce(F.sum("legal").over(before), F.lit(0)).alias("legal_balls"),
-        F.coalesce(F.sum("outs").over(before), F.lit(0)).alias("wickets"),
-        F.sum("runs").over(onward).alias("to_come"))
+        legal.alias("legal_balls"), wickets.alias("wickets"), F.sum("runs").over(onward).alias("to_come"),
+        F.when(~last, F.sum("legal").over(upto)).alias("next_legal_balls"),
+        F.when(~last, F.sum("outs").over(upto)).alias("next_wickets")))
     worth = states.groupBy(F.col("innings_no").alias("innings"), F.col("legal_balls").alias("l"),
                            F.col("wickets").alias("w")).agg(F.avg("to_come").alias("worth"))
+    after = worth.select(*(F.col(c).alias(f"next_{c}") for c in worth.columns))
     valued = states.join(worth, F.col("innings_no").eqNullSafe(F.col("innings"))
-                         & (F.col("l") == F.col("legal_balls")) & (F.col("w") == F.col("wickets")))
-    expected = F.col("worth") - F.coalesce(F.lead("worth").over(order), F.lit(0.0))
+                         & (F.col("l") == F.col("legal_balls")) & (F.col("w") == F.col("wickets"))).join(
+        after, F.col("innings_no").eqNullSafe(F.col("next_innings"))
+        & (F.col("next_l") == F.col("next_legal_balls")) & (F.col("next_w") == F.col("next_wickets")), "left")
+    expected = F.col("worth") - F.coalesce("next_worth", F.lit(0.0))
     sides = F.array(F.struct(F.lit("batting").alias("role"), F.col("b.striker").alias("player_id")),
                     F.struct(F.lit("bowling").alias("role"), F.col("b.bowler").alias("player_id")))
     each = valued.select("balls", expected.alias("expected")).select(
