@@ -5,6 +5,8 @@ match, so feature building scales with the delivery table; Spark ML fits the
 models with distributed optimisers, and scoring applies the fitted numbers
 (coefficients, scaling, cluster centres) as built-in column expressions, so no
 model object travels with the tasks.
+Features are written once to the run's :class:`~crease.sources.workspace.Workspace`: fitting and
+scoring read them many times, and would otherwise go back to the deliveries each time.
 Training uses seasons up to ``last_train_season``; later seasons are scored.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.expressions import legal_ball, zero_if_null
 from crease.operators.scorecards import distinct_deliveries, team_runs
+from crease.sources.workspace import Workspace
 
 LAST_TRAIN_SEASON = 2022
 
@@ -51,8 +54,7 @@ def _probability(fitted, columns: list[str]):
     return 1.0 / (1.0 + F.exp(-_linear_score(fitted, columns)))
 
 
-def _match_season(d: DataFrame) -> DataFrame:
-    return d.groupBy("match_id").agg(F.min("season").alias("match_season"))
+MATCH = Window.partitionBy("match_id")
 
 
 def _running(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -66,19 +68,17 @@ def _running(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def chase_states(balls: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Every second-innings delivery with the chase state after it and the match label."""
-    d = distinct_deliveries(balls)
-    first = (d.where(F.col("innings_no") == 1).groupBy("match_id")
-             .agg(F.sum(team_runs()).alias("first_runs")))
-    chase = d.where(F.col("innings_no") == 2)
-    chasers = chase.groupBy("match_id").agg(F.min("battingteam_sk").alias("chasing_sk"))
+    second = F.col("innings_no") == 2
+    chase = distinct_deliveries(balls).where(F.col("match_id").isNotNull()).withColumns({
+        "match_season": F.min("season").over(MATCH),
+        "first_runs": F.sum(F.when(F.col("innings_no") == 1, team_runs())).over(MATCH),
+        "chasing_sk": F.min(F.when(second, F.col("battingteam_sk"))).over(MATCH),
+    }).where(second & F.col("first_runs").isNotNull())
     names = teams.select(F.col("team_sk").alias("chasing_sk"), F.col("team_name").alias("chaser"))
     label = (matches.where(F.col("match_winner").isNotNull())
-             .select("match_id", "match_winner")
-             .join(chasers, "match_id").join(names, "chasing_sk", "left")
-             .select("match_id", (F.col("match_winner") == F.col("chaser")).cast("double")
-                     .alias("label")))
-    s = (_running(chase, ["match_id"]).join(first, "match_id").join(label, "match_id")
-         .join(_match_season(d), "match_id"))
+             .select("match_id", "match_winner"))
+    s = (_running(chase, ["match_id"]).join(label, "match_id").join(names, "chasing_sk", "left")
+         .withColumn("label", (F.col("match_winner") == F.col("chaser")).cast("double")))
     target = F.col("first_runs") + 1
     need = target - F.col("cum_runs")
     balls_left = F.greatest(F.lit(0), 120 - F.col("cum_legal"))
@@ -102,7 +102,8 @@ CHASE_FEATURES = ["runs_needed", "balls_left", "wickets_left", "required_rate",
 def win_probability(balls: DataFrame, matches: DataFrame, teams: DataFrame,
                     last_train_season: int = LAST_TRAIN_SEASON) -> DataFrame:
     """Chasing side's win probability after every second-innings delivery of later seasons."""
-    states = chase_states(balls, matches, teams)
+    states = Workspace(balls.sparkSession, "win-probability").write(
+        "states", chase_states(balls, matches, teams))
     train = states.where(F.col("match_season") <= last_train_season)
     test = states.where(F.col("match_season") > last_train_season)
     model = Pipeline(stages=[
@@ -118,14 +119,13 @@ def win_probability(balls: DataFrame, matches: DataFrame, teams: DataFrame,
 
 def powerplay_states(balls: DataFrame, legal_mark: int = 36) -> DataFrame:
     """First innings with at least ``legal_mark`` legal balls: state then and final runs."""
-    d = distinct_deliveries(balls).where(F.col("innings_no") == 1)
-    s = _running(d, ["match_id"])
-    final = d.groupBy("match_id").agg(F.sum(team_runs()).alias("final_runs"))
+    d = distinct_deliveries(balls).where((F.col("innings_no") == 1) & F.col("match_id").isNotNull())
+    s = _running(d, ["match_id"]).withColumns({
+        "match_season": F.min("season").over(MATCH), "final_runs": F.sum(team_runs()).over(MATCH)})
     at_mark = (s.where(F.col("cum_legal") == legal_mark)
-               .groupBy("match_id").agg(F.min(F.struct("over_id", "ball_id", "striker",
-                                                       "cum_runs", "cum_wkts")).alias("m")))
-    return (at_mark.join(final, "match_id").join(_match_season(d), "match_id")
-            .select("match_id", "match_season",
+               .groupBy("match_id", "match_season", "final_runs").agg(F.min(F.struct(
+                   "over_id", "ball_id", "striker", "cum_runs", "cum_wkts")).alias("m")))
+    return (at_mark.select("match_id", "match_season",
                     F.col("m.cum_runs").cast("double").alias("runs_at_mark"),
                     F.col("m.cum_wkts").cast("double").alias("wickets_at_mark"),
                     F.col("final_runs").cast("double").alias("final_runs")))
@@ -134,8 +134,9 @@ def powerplay_states(balls: DataFrame, legal_mark: int = 36) -> DataFrame:
 def first_innings_projection(balls: DataFrame,
                              last_train_season: int = LAST_TRAIN_SEASON) -> DataFrame:
     """Projected first-innings totals of later seasons from the state after six overs."""
-    states = powerplay_states(balls).withColumn(
-        "runs_x_wickets", F.col("runs_at_mark") * F.col("wickets_at_mark"))
+    states = Workspace(balls.sparkSession, "innings-projection").write(
+        "states", powerplay_states(balls).withColumn(
+            "runs_x_wickets", F.col("runs_at_mark") * F.col("wickets_at_mark")))
     features = ["runs_at_mark", "wickets_at_mark", "runs_x_wickets"]
     train = states.where(F.col("match_season") <= last_train_season)
     test = states.where(F.col("match_season") > last_train_season)
@@ -162,10 +163,11 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
     seasons (the bowler's style as a fallback group), the phase of the innings
     and the match state before the ball (wickets down, balls bowled, run rate).
     """
-    d = distinct_deliveries(balls)
+    work = Workspace(balls.sparkSession, "wicket-probability")
     w = (Window.partitionBy("match_id", "innings_no").orderBy("over_id", "ball_id", "striker")
          .rowsBetween(Window.unboundedPreceding, -1))
-    d = (d.join(_match_season(distinct_deliveries(balls)), "match_id")
+    d = (distinct_deliveries(balls).where(F.col("match_id").isNotNull())
+         .withColumn("match_season", F.min("season").over(MATCH))
          .withColumn("wicket", F.coalesce(F.col("bowler_wicket") == 1, F.lit(False)).cast("double"))
          .withColumn("wkts_before", F.coalesce(F.sum(F.col("player_out").isNotNull()
                                                      .cast("int")).over(w), F.lit(0)))
@@ -174,13 +176,16 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
                                                 F.lit(0)))
          .where(legal_ball() & F.col("bowler").isNotNull() & F.col("striker").isNotNull()))
     skills = players.select(F.col("player_id").alias("bowler"), "bowling_skill")
-    d = d.join(skills, "bowler", "left").fillna({"bowling_skill": "unknown"})
+    d = work.write("deliveries", d.join(skills, "bowler", "left").fillna(
+        {"bowling_skill": "unknown"}).select(
+        "match_id", "innings_no", "over_id", "ball_id", "bowler", "striker", "match_season", "wicket",
+        "wkts_before", "runs_before", "balls_before", "bowling_skill"))
     train = d.where(F.col("match_season") <= last_train_season)
     base = train.agg(F.avg("wicket")).first()[0] or 0.0
     feats = (d.join(_rate_table(train, "bowler", base, 200.0), "bowler", "left")
              .join(_rate_table(train, "striker", base, 200.0), "striker", "left")
              .join(_rate_table(train, "bowling_skill", base, 500.0), "bowling_skill", "left"))
-    feats = feats.select(
+    feats = work.write("features", feats.select(
         "match_id", "innings_no", "over_id", "ball_id", "bowler", "striker", "match_season",
         "wicket",
         F.coalesce("bowler_rate", "bowling_skill_rate", F.lit(base)).alias("bowler_rate"),
@@ -190,7 +195,8 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
         (F.col("over_id") >= 16).cast("double").alias("death"),
         F.col("wkts_before").cast("double").alias("wkts_before"),
         F.col("balls_before").cast("double").alias("balls_before"),
-        (F.col("runs_before") * 6.0 / (F.col("balls_before") + 1)).alias("run_rate"))
+        (F.col("runs_before") * 6.0 / (F.col("balls_before") + 1)).alias("run_rate")))
+    work.remove("deliveries")
     cols = ["bowler_rate", "striker_rate", "skill_rate", "powerplay", "death", "wkts_before",
             "balls_before", "run_rate"]
     model = Pipeline(stages=[
@@ -262,7 +268,8 @@ def _role_of_centre(c: dict) -> str:
 def player_roles(balls: DataFrame, players: DataFrame, clusters: int = 6,
                  seed: int = 11) -> DataFrame:
     """K-means clusters of career profiles, each named after its centre's profile."""
-    feats = player_career_features(balls)
+    feats = Workspace(balls.sparkSession, "player-roles").write(
+        "profiles", player_career_features(balls))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=ROLE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
