@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import legal_ball, zero_if_null
@@ -54,7 +54,9 @@ def _probability(fitted, columns: list[str]):
     return 1.0 / (1.0 + F.exp(-_linear_score(fitted, columns)))
 
 
-MATCH = Window.partitionBy("match_id")
+def _of_match(total: Column) -> Column:
+    """An aggregate over all deliveries of the match."""
+    return total.over(Window.partitionBy("match_id"))
 
 
 def _running(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -70,9 +72,9 @@ def chase_states(balls: DataFrame, matches: DataFrame, teams: DataFrame) -> Data
     """Every second-innings delivery with the chase state after it and the match label."""
     second = F.col("innings_no") == 2
     chase = distinct_deliveries(balls).where(F.col("match_id").isNotNull()).withColumns({
-        "match_season": F.min("season").over(MATCH),
-        "first_runs": F.sum(F.when(F.col("innings_no") == 1, team_runs())).over(MATCH),
-        "chasing_sk": F.min(F.when(second, F.col("battingteam_sk"))).over(MATCH),
+        "match_season": _of_match(F.min("season")),
+        "first_runs": _of_match(F.sum(F.when(F.col("innings_no") == 1, team_runs()))),
+        "chasing_sk": _of_match(F.min(F.when(second, F.col("battingteam_sk")))),
     }).where(second & F.col("first_runs").isNotNull())
     names = teams.select(F.col("team_sk").alias("chasing_sk"), F.col("team_name").alias("chaser"))
     label = (matches.where(F.col("match_winner").isNotNull())
@@ -121,7 +123,7 @@ def powerplay_states(balls: DataFrame, legal_mark: int = 36) -> DataFrame:
     """First innings with at least ``legal_mark`` legal balls: state then and final runs."""
     d = distinct_deliveries(balls).where((F.col("innings_no") == 1) & F.col("match_id").isNotNull())
     s = _running(d, ["match_id"]).withColumns({
-        "match_season": F.min("season").over(MATCH), "final_runs": F.sum(team_runs()).over(MATCH)})
+        "match_season": _of_match(F.min("season")), "final_runs": _of_match(F.sum(team_runs()))})
     at_mark = (s.where(F.col("cum_legal") == legal_mark)
                .groupBy("match_id", "match_season", "final_runs").agg(F.min(F.struct(
                    "over_id", "ball_id", "striker", "cum_runs", "cum_wkts")).alias("m")))
@@ -167,7 +169,7 @@ def wicket_probability(balls: DataFrame, players: DataFrame,
     w = (Window.partitionBy("match_id", "innings_no").orderBy("over_id", "ball_id", "striker")
          .rowsBetween(Window.unboundedPreceding, -1))
     d = (distinct_deliveries(balls).where(F.col("match_id").isNotNull())
-         .withColumn("match_season", F.min("season").over(MATCH))
+         .withColumn("match_season", _of_match(F.min("season")))
          .withColumn("wicket", F.coalesce(F.col("bowler_wicket") == 1, F.lit(False)).cast("double"))
          .withColumn("wkts_before", F.coalesce(F.sum(F.col("player_out").isNotNull()
                                                      .cast("int")).over(w), F.lit(0)))
