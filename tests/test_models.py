@@ -45,3 +45,8 @@ def test_roles_cover_every_player(league):
     roles = models.player_roles(league.balls, league.players).collect()
     assert len({r.player_id for r in roles}) == len(roles) > 0
     assert all(r.role for r in roles)
+
+
+def test_fits_read_features_that_were_written_once(league):
+    read = models.wicket_probability(league.balls, league.players).inputFiles()
+    assert read and all("/features/" in path for path in read)
