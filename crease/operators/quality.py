@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.operators.scorecards import distinct_deliveries
+from crease.operators.scorecards import row_fingerprint
 
 
 def deliveries_dedupe(balls: DataFrame) -> DataFrame:
     """One copy of each exactly repeated delivery row (all columns, nulls equal)."""
-    return distinct_deliveries(balls).select(*balls.columns)
+    return balls.repartition("match_id").dropDuplicates()
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     Distinct values are counted from (column, value) pairs -- the table is
     unpivoted to text, which is injective for integer, date, timestamp and string
     columns -- so one shuffle serves all columns instead of one distinct
-    aggregate per column.
+    aggregate per column.  Repeated rows are told by their fingerprints.
     """
     cols = df.columns
     totals = df.agg(F.count(F.lit(1)).alias("rows"),
@@ -35,7 +35,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
         for c in cols])).alias("x")).select("x.column_name", "x.v").where(F.col("v").isNotNull())
     distinct = pairs.distinct().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_count"))
-    repeated = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("k")).agg(
+    repeated = df.groupBy(*row_fingerprint(cols)).agg(F.count(F.lit(1)).alias("k")).agg(
         F.sum(F.col("k") - 1).alias("repeated_rows")).withColumn("table_name", F.lit(name))
     out = (nulls.withColumn("table_name", F.lit(name))
            .join(distinct, "column_name", "left").join(repeated, "table_name", "left"))
