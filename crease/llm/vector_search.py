@@ -11,9 +11,11 @@
    are first compared with all vectors, and it is set so that it would have found
    :data:`RECALL` of their neighbours.  All vectors of the lists are compared exactly.
 
-Long lists are cut into parts, so that each task holds a bounded block of vectors and no
-list is too hot.  Of equal vectors only those with the smallest ids can be among the nearest,
-so no more of them are indexed, and equal queries are searched once.
+The lists are dealt to a fixed number of tasks, and long ones to several.  A task holds a block
+of queries and takes in its lists one by one, so a query is sent once to each task and not once
+to each list it reads, and each task returns only the nearest of all its lists.  Of equal
+vectors only those with the smallest ids can be among the nearest, so no more of them are
+indexed, and equal queries are searched once.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.sources.workspace import run_folder
+from crease.sources.workspace import Workspace
 
 RECALL = 0.98
 AUDITED = 100  # queries that are compared with all vectors
@@ -34,7 +36,9 @@ LIST_ROWS = 100  # vectors of a list, without those from beyond its boundary
 SAMPLE_BYTES = 32 << 20  # of the sample that centres are taken from
 SAMPLED = 8  # sampled vectors per centre, at least
 COPIES, COPY_REACH = 4, 1.02  # lists of one vector, and how much farther their centres may be
-_PART_ROWS = 4_000  # vectors of a list that one task holds at a time
+QUERY_BYTES = 64 << 20  # of the queries that one task holds
+_PART_ROWS = 4_000  # vectors of a list that go to the same task
+_ROUNDING = 1e-12  # more than the relative error of squared distances from products
 _TIES = 16
 
 
@@ -111,7 +115,7 @@ def balanced_centres(points: np.ndarray, lists: int) -> np.ndarray:
 
 
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
 @dataclass
@@ -122,19 +126,19 @@ class Model:
     centres: dict[int, Centres]
     first: dict[int, int]
 
-    def lists(self, sizes: np.ndarray, vectors: pa.Array, reach: float, count: int = 0
-              ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(rows, lists, chosen) for each length: the nearest lists of each vector, and which
-        of them are at most ``reach`` times as far away as the nearest.  Without a ``count``
-        there are as many lists as it takes to see all within reach."""
+    def lists(self, sizes: np.ndarray, vectors: pa.Array, count: int, own: np.ndarray | None = None,
+              least: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, lists, distances) for each length: the nearest lists of each vector, ``count``
+        of them or as many more as it takes to hold ``least`` vectors, if ``own`` counts those
+        of each list.  Rows are filled up with infinite distances."""
         for size in np.unique(sizes).tolist():
             rows, centres = np.flatnonzero(sizes == size), self.centres[size]
             points = _matrix(vectors.take(pa.array(rows)), size) / self.scale
-            near, far = centres.nearest(points, wanted := count or 32)
-            while not count and wanted < len(centres.points) and (
-                    far[:, -1] <= reach * far[:, 0]).any():
+            near, far = centres.nearest(points, wanted := count)
+            while least and wanted < len(centres.points) and (np.where(
+                    np.isfinite(far), own[near + self.first[size]], 0).sum(axis=1) < least).any():
                 near, far = centres.nearest(points, wanted := 2 * wanted)
-            yield rows, near + self.first[size], np.isfinite(far) & (far <= reach * far[:, :1])
+            yield rows, near + self.first[size], far
 
 
 def _sound(vector: Column) -> Column:
@@ -170,21 +174,21 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, neighbours: int = 10
     components take no part; vectors of different lengths are never compared; repeated rows
     count once.
     """
-    spark, root = vectors.sparkSession, run_folder(vectors.sparkSession, "vector-search")
+    work = Workspace(vectors.sparkSession, "vector-search")
+    held = vectors.schema["embedding"].dataType.elementType.typeName()
+    number = "float" if held == "float" else "double"
     # Negative zeros equal zeros, but not as grouping keys of an array.
     rows = vectors.select("vec_id", F.transform(
-        "embedding", lambda x: x.cast("double") + F.lit(0.0)).alias("vector"),
+        "embedding", lambda x: x.cast(number) + F.lit(0.0).cast(number)).alias("vector"),
         queries.alias("asks")).where(F.col("vec_id").isNotNull() & _sound(F.col("vector"))).select(
         "vec_id", F.size("vector").alias("size"), "vector", "asks")
     copies = Window.partitionBy("vector").orderBy("vec_id")
     candidates = rows.drop("asks").distinct().withColumn("copy", F.row_number().over(copies)).where(
         F.col("copy") <= neighbours + 1).drop("copy")
-    candidates.write.parquet(f"{root}/candidates")
-    candidates = spark.read.parquet(f"{root}/candidates")
+    candidates = work.write("candidates", candidates)
     model = _fit(candidates)
-
-    _listed(candidates, model).write.parquet(f"{root}/lists")
-    lists = spark.read.parquet(f"{root}/lists")
+    lists = work.write("lists", _listed(candidates, model))
+    work.remove("candidates")
     sizes = lists.groupBy("list").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("nearest").alias("own"))
     parts = sizes.select("list", F.ceil(F.col("n") / _PART_ROWS).cast("int").alias("parts"))
@@ -196,15 +200,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, neighbours: int = 10
     distinct = asking.groupBy("size", "vector").agg(F.min("vec_id").alias("vec_id")).select(
         F.col("vec_id").cast("long"), "size", "vector")
     reach = _reach(distinct, lists, model, neighbours)
-    probes = _probes(distinct, model, reach, own, neighbours + 1)
-    columns = ["list", "part", "asks", "vec_id", "vector"]
-    held = lists.join(parts, "list").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int")).withColumn("asks", F.lit(False))
-    asked = probes.join(parts, "list").withColumn("part", F.explode(
-        F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("asks", F.lit(True))
-    found = held.select(columns).union(asked.select(columns)).repartition(
-        "list", "part").sortWithinPartitions("list", "part", "asks").mapInArrow(
-        _comparing(neighbours + 1), "asked long, vec_id long, score double").distinct()
+    tasks = 2 * vectors.sparkSession.sparkContext.defaultParallelism
+    room = distinct.agg(F.sum(F.col("size") * 8)).first()[0] or 0
+    blocks = -(-room // QUERY_BYTES) or 1
+    columns = ["task", "list", "vec_id", "vector", "radius"]
+
+    def to_tasks(df: DataFrame, block: Column, task: Column) -> DataFrame:
+        return df.withColumn("block", F.explode(block)).withColumn("task", F.explode(task)).withColumn(
+            "task", (F.col("block") * tasks + F.col("task")).cast("int")).select(columns)
+
+    held = to_tasks(
+        lists.join(F.broadcast(parts), "list").withColumn("radius", F.lit(None).cast("double")),
+        F.sequence(F.lit(0), F.lit(blocks - 1)), F.array(F.pmod(
+            F.col("list") + F.pmod(F.xxhash64("vec_id"), "parts"), F.lit(tasks))))
+    asked = to_tasks(
+        _radii(distinct, model, reach, own, neighbours + 1),
+        F.array(F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), F.sequence(F.lit(0), F.lit(tasks - 1)))
+    found = asked.union(held).repartitionById(blocks * tasks, "task").sortWithinPartitions(
+        "task", "list").mapInArrow(
+        _comparing(model, neighbours + 1), "asked long, vec_id long, score double").distinct()
 
     def first(key: str, count: int, df: DataFrame) -> DataFrame:
         order = Window.partitionBy(key).orderBy("score", "vec_id")
@@ -223,16 +237,16 @@ def _listed(rows: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                for rows, lists, chosen in model.lists(
-                        part.column(1).to_numpy(), part.column(2), COPY_REACH, COPIES):
-                    row, place = np.nonzero(chosen)
+                for rows, lists, far in model.lists(
+                        part.column(1).to_numpy(), part.column(2), COPIES):
+                    row, place = np.nonzero(np.isfinite(far) & (far <= COPY_REACH * far[:, :1]))
                     taken = part.take(pa.array(rows[row]))
                     yield pa.RecordBatch.from_pydict({
                         "list": pa.array(lists[row, place], pa.int32()), "nearest": pa.array(place == 0),
                         "vec_id": taken.column(0), "vector": taken.column(2)})
 
     return rows.select(F.col("vec_id").cast("long"), "size", "vector").mapInArrow(
-        run, "list int, nearest boolean, vec_id long, vector array<double>")
+        run, f"list int, nearest boolean, vec_id long, vector {dict(rows.dtypes)['vector']}")
 
 
 def _reach(queries: DataFrame, lists: DataFrame, model: Model, neighbours: int) -> float:
@@ -242,7 +256,7 @@ def _reach(queries: DataFrame, lists: DataFrame, model: Model, neighbours: int)
     if not asked.num_rows:
         return 1.0
     ids, sizes = asked.column(0).to_numpy(), asked.column(1).to_numpy()
-    points = [v.values.to_numpy() for v in asked.column(2)]
+    points = [v.values.to_numpy().astype(np.float64) for v in asked.column(2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,28 +286,30 @@ def _reach(queries: DataFrame, lists: DataFrame, model: Model, neighbours: int)
     return float(np.quantile(ratios, RECALL, method="higher")) if ratios else 1.0
 
 
-def _probes(queries: DataFrame, model: Model, reach: float, own: np.ndarray, least: int
-            ) -> DataFrame:
-    """(list, vec_id, vector): each query with the lists it reads.
+def _radii(queries: DataFrame, model: Model, reach: float, own: np.ndarray, least: int) -> DataFrame:
+    """(list, vec_id, vector, radius): each query reads the lists with centres within ``radius``.
 
     They hold at least ``least`` vectors together, if there are so many: ``own`` counts the
-    vectors of each list that are nearest to its centre, and so no vector twice.
+    vectors of each list that are nearest to its centre, and so no vector twice.  ``list`` is
+    the negative length of the query, which puts queries before all lists.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                for rows, lists, chosen in model.lists(
-                        part.column(1).to_numpy(), part.column(2), reach):
-                    before = np.cumsum(own[lists], axis=1) - own[lists]
-                    chosen |= before < least
-                    row, place = np.nonzero(chosen)
-                    taken = part.take(pa.array(rows[row]))
+                sizes = part.column(1).to_numpy()
+                for rows, lists, far in model.lists(sizes, part.column(2), 8, own, least):
+                    held = np.cumsum(np.where(np.isfinite(far), own[lists], 0), axis=1)
+                    needed = np.take_along_axis(far, (held < least).sum(axis=1, keepdims=True).clip(
+                        max=far.shape[1] - 1), 1)[:, 0]
+                    needed[held[:, -1] < least] = np.inf
+                    taken = part.take(pa.array(rows))
                     yield pa.RecordBatch.from_pydict({
-                        "list": pa.array(lists[row, place], pa.int32()),
-                        "vec_id": taken.column(0), "vector": taken.column(2)})
+                        "list": pa.array(-sizes[rows], pa.int32()), "vec_id": taken.column(0),
+                        "vector": taken.column(2), "radius": np.maximum(reach * far[:, 0], needed)})
 
-    return queries.mapInArrow(run, "list int, vec_id long, vector array<double>")
+    return queries.mapInArrow(
+        run, f"list int, vec_id long, vector {dict(queries.dtypes)['vector']}, radius double")
 
 
 def distances(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -306,32 +322,90 @@ def distances(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(apart).sum(axis=1))
 
 
-def _comparing(count: int):
-    """Holds the vectors of each part of a list and finds the nearest to every query after them."""
+class _Nearest:
+    """The nearest vectors that each of some queries of one length has met."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, radii: np.ndarray, scale: float, count: int):
+        self.ids, self.points, self.scale, self.count = ids, points, scale, count
+        self.scaled = points / scale
+        self.squares = np.square(self.scaled).sum(axis=1)
+        self.radii = np.square(radii)
+        self.near = np.zeros((len(ids), count), dtype=np.int64)
+        self.far = np.full((len(ids), count), np.inf)
+
+    def readers(self, centre: np.ndarray) -> np.ndarray:
+        """Queries that read the list with this centre."""
+        own = np.square(centre).sum()
+        apart = self.squares - 2 * self.scaled @ centre + own
+        return np.flatnonzero(apart <= self.radii + _ROUNDING * (self.squares + own + self.radii))
+
+    def meet(self, readers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compares some queries with some vectors.
+
+        Products of matrices tell which vectors may be near enough; their distances are then
+        worked out one by one."""
+        scaled = vectors / self.scale
+        squares = np.square(scaled).sum(axis=1)
+        least = (1 - _ROUNDING) * (self.squares[readers, None] + squares) - 2 * (
+            self.scaled[readers] @ scaled.T)
+        limit = np.square(self.far[readers, -1] / self.scale) * (1 + _ROUNDING)
+        fresh = np.flatnonzero(np.isinf(limit))
+        if len(fresh) and len(ids) > self.count:
+            limit[fresh] = np.partition(least[fresh], self.count - 1, axis=1)[:, self.count - 1] + (
+                4 * _ROUNDING * (self.squares[readers[fresh]] + squares.max()))
+        row, column = np.nonzero(least <= limit[:, None])
+        if not len(row):
+            return
+        apart = distances(vectors[column], self.points[readers[row]])
+        changed = np.unique(readers[row])
+        old, place = np.nonzero(np.isfinite(self.far[changed]))
+        query = np.concatenate([changed[old], readers[row]])
+        near = np.concatenate([self.near[changed[old], place], ids[column]])
+        far = np.concatenate([self.far[changed[old], place], apart])
+        order = np.lexsort([near, far, query])
+        query, near, far = query[order], near[order], far[order]
+        new = np.ones(len(query), dtype=bool)
+        new[1:] = (query[1:] != query[:-1]) | (near[1:] != near[:-1]) | (far[1:] != far[:-1])
+        query, near, far = query[new], near[new], far[new]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < self.count
+        self.near[query[kept], rank[kept]] = near[kept]
+        self.far[query[kept], rank[kept]] = far[kept]
+
+    def found(self) -> pa.RecordBatch:
+        row, place = np.nonzero(np.isfinite(self.far))
+        return pa.RecordBatch.from_pydict({
+            "asked": self.ids[row], "vec_id": self.near[row, place], "score": self.far[row, place]})
+
+
+def _comparing(model: Model, count: int):
+    """Holds the queries of a task and compares them with the lists after them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, held = None, [], []
+        task, asked, queries = None, {}, {}
         for batch in batches:
-            found = []
             keys = np.stack([batch.column(k).to_numpy() for k in (0, 1)], axis=1)
-            asks = batch.column(2).to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1) | (asks[1:] != asks[:-1])) + 1
+            edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             for a, b in zip([0, *edges], [*edges, batch.num_rows]):
-                if (key := tuple(keys[a])) != group:
-                    group, ids, held = key, [], []
-                own = batch.column(3).slice(a, b - a).to_numpy()
-                vectors = batch.column(4).slice(a, b - a)
-                matrix = _matrix(vectors, len(vectors[0]))
-                if not asks[a]:
-                    ids, held = [*ids, own], [*held, matrix]
-                elif held:
-                    ids, held = [np.concatenate(ids)], [np.concatenate(held)]
-                    for query, point in zip(own, matrix):
-                        apart = distances(held[0], point)
-                        near = np.lexsort([ids[0], apart])[:count]
-                        found.append((np.full(len(near), query), ids[0][near], apart[near]))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)],
-                    names=["asked", "vec_id", "score"])
+                if keys[a, 0] != task:
+                    yield from (near.found() for near in queries.values())
+                    task, asked, queries = keys[a, 0], {}, {}
+                number, part = int(keys[a, 1]), batch.slice(a, b - a)
+                ids, vectors = part.column(2).to_numpy(), part.column(3)
+                if number < 0:
+                    asked.setdefault(-number, []).append(
+                        (ids, _matrix(vectors, -number), part.column(4).to_numpy()))
+                    continue
+                for size, held in asked.items():
+                    queries[size] = _Nearest(*map(np.concatenate, zip(*held)), model.scale, count)
+                asked, size = {}, len(vectors[0])
+                if size in queries:
+                    matrix = _matrix(vectors, size)
+                    readers = queries[size].readers(
+                        model.centres[size].points[number - model.first[size]])
+                    for at in range(0, len(readers), 1_000):
+                        for start in range(0, len(ids), 1_000):
+                            queries[size].meet(readers[at:at + 1_000], ids[start:start + 1_000],
+                                               matrix[start:start + 1_000])
+        yield from (near.found() for near in queries.values())
 
     return run

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crease.llm.vector_search import Centres, balanced_centres, nearest_neighbours
+from crease.llm.vector_search import (
+    Centres, Model, _comparing, balanced_centres, nearest_neighbours)
 
 SCHEMA = "vec_id long, embedding array<float>, list string, part int"
 
@@ -68,3 +70,26 @@ def test_centres_are_balanced_and_found():
     near, _ = centres.nearest(points[:500], 5)
     apart = np.linalg.norm(points[:500, None] - centres.points, axis=2)
     assert (near[:, 0] == apart.argmin(axis=1)).mean() > 0.97
+
+
+def test_a_task_returns_the_nearest_of_all_its_lists_once():
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(400, 4))
+    centres = balanced_centres(points, 20)
+    lists = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    order = np.argsort(lists, kind="stable")
+    asked = points[:5] + 0.01
+    batch = pa.RecordBatch.from_pydict({
+        "task": pa.array([0] * 405, pa.int32()),
+        "list": pa.array([-4] * 5 + lists[order].tolist(), pa.int32()),
+        "vec_id": pa.array([*range(1000, 1005), *order.tolist()], pa.int64()),
+        "vector": pa.array([*asked.tolist(), *points[order].tolist()], pa.list_(pa.float64())),
+        "radius": pa.array([100.0] * 5 + [None] * 400)})
+    parts = [batch.slice(at, 50) for at in range(0, 405, 50)]
+    rows = [r for b in _comparing(Model(1.0, {4: Centres.of(centres)}, {4: 0}), 3)(iter(parts))
+            for r in b.to_pylist()]
+    assert len(rows) == 15
+    for n, point in enumerate(asked):
+        apart = np.linalg.norm(points - point, axis=1)
+        got = sorted((r["score"], r["vec_id"]) for r in rows if r["asked"] == 1000 + n)
+        assert [i for _, i in got] == apart.argsort()[:3].tolist()
