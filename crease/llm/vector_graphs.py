@@ -2,11 +2,14 @@
 
 Vectors with the same label are dealt into shards.  Each shard gets a hierarchical graph:
 every vector is tied to near and diverse neighbours, and a few of them also to others far
-away on upper levels.  Every vector then searches every shard of its label: it walks down
-the levels towards itself and, on the lowest, goes on as long as it meets vectors that are
-similar enough.  A sample of each search is compared with all vectors of the shard; if it
-missed any, the beam is doubled and the search repeated.  Where even the widest beam misses
-some, vectors are cut off from the graph, and the two shards are compared without it.
+away on upper levels.  For every two shards of a label, the vectors of one search the graph of
+the other: each walks down the levels towards itself and, on the lowest, goes on as long as it
+meets vectors that are similar enough.  An exact count follows every search, and vectors that
+the walk has missed are added.
+
+Shards meet in rounds: in round k every shard searches the one k places further on.  A round
+moves each shard once, and its files go before the next begins, so disk use grows with the
+vectors and not with the pairs of shards.
 
 Every link is confirmed by its cosine in double precision.  Equal vectors are one vector
 with a count throughout, and a search returns counts and a spanning forest instead of
@@ -26,13 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.components import connected_components
-from crease.sources.workspace import run_folder
+from crease.sources.workspace import Workspace
 
 SIMILARITY = 0.98
 SHARD_ROWS = 2_000
 NEIGHBOURS = 12
 BEAM = 48
-AUDITED = 40  # searches of each pair of shards that are checked against all vectors
 _SLACK = 0.01  # how far below the threshold a walk still goes on
 
 
@@ -116,34 +118,32 @@ class Graph:
         return nodes[self.vectors[nodes] @ own >= SIMILARITY]
 
 
-def _build(rows: pd.DataFrame) -> pd.DataFrame:
-    vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
+def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # squares of very large values overflow
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    graph = Graph.build(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _build(rows: pd.DataFrame) -> pd.DataFrame:
+    vectors = np.stack(rows["embedding"].to_numpy())
+    graph = Graph.build(_units(vectors))
+    levels = [{node: ties.astype(np.int32) for node, ties in level.items()} for level in graph.levels]
     packed = pickle.dumps((rows["id"].to_numpy(), rows["copies"].to_numpy(),
-                           (graph.vectors, graph.levels, graph.top)))
-    return pd.DataFrame({"label": rows["label"].iloc[:1], "size": rows["size"].iloc[:1],
-                         "shard": rows["shard"].iloc[:1], "graph": [packed]})
+                           (vectors, levels, graph.top)))
+    return rows[["label", "size", "shards", "shard"]].iloc[:1].assign(graph=[packed])
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Searches one shard's graph for another's vectors: link counts, and edges that join
-    whatever the links join."""
+    """Searches one shard's graph for another's vectors, or for its own: link counts of both,
+    and edges that join whatever the links join."""
     for batch in batches:
         for asking, asked in zip(batch.column(0), batch.column(1)):
-            ids, _, (own, _, _) = pickle.loads(asking.as_py())
-            others, copies, parts = pickle.loads(asked.as_py())
-            graph = Graph(*parts)
-            audited, beam = np.linspace(0, len(ids) - 1, min(AUDITED, len(ids))).astype(int), BEAM
-            truth = [np.count_nonzero(graph.vectors @ own[n] >= SIMILARITY) for n in audited]
-
-            def misses() -> bool:
-                return any(len(graph.near(own[n], beam)) < t for n, t in zip(audited, truth))
-
-            while (missed := misses()) and beam < len(others):
-                beam *= 2
-            leader, counts, edges = {}, [], []
+            ids, own_copies, (own, _, _) = pickle.loads(asking.as_py())
+            others, copies, (vectors, levels, top) = pickle.loads(asked.as_py())
+            own, graph = _units(own), Graph(_units(vectors), levels, top)
+            itself = np.array_equal(ids, others)
+            counts, back = np.zeros(len(ids), dtype=int), np.zeros(len(others), dtype=int)
+            leader, edges = {}, []
 
             def lead(node: int) -> int:
                 while leader.setdefault(node, node) != node:
@@ -151,21 +151,42 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return node
 
             for n, i in enumerate(ids.tolist()):
-                found = (np.flatnonzero(graph.vectors @ own[n] >= SIMILARITY) if missed
-                         else graph.near(own[n], beam))
+                if n % 500 == 0:
+                    similar = own[n:n + 500] @ graph.vectors.T >= SIMILARITY
+                found, close = graph.near(own[n], BEAM), np.flatnonzero(similar[n % 500])
+                if len(found) < len(close):
+                    found = np.union1d(found, close)
                 found = found[others[found] != i]
-                counts.append(int(copies[found].sum()))
+                counts[n] = copies[found].sum()
+                if not itself:
+                    back[found] += own_copies[n]
                 for other in others[found].tolist():
                     if (a := lead(i)) != (b := lead(other)):
                         leader[a] = b
                         edges.append({"a": i, "b": other})
+            links = [*zip(ids.tolist(), counts.tolist()), *zip(others.tolist(), back.tolist())]
             yield pa.RecordBatch.from_arrays([
-                pa.array([[{"id": i, "n": c} for i, c in zip(ids.tolist(), counts) if c]],
+                pa.array([[{"id": i, "n": c} for i, c in links if c]],
                          pa.list_(pa.struct([("id", pa.int64()), ("n", pa.int64())]))),
                 pa.array([edges], pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))],
                 names=["counts", "edges"])
 
 
+def _meetings(graphs: DataFrame, step: int) -> DataFrame:
+    """(asking, asked): each shard with the one ``step`` places further on in its label, so that
+    every two shards meet in one direction and one step only."""
+    if not step:
+        return graphs.select("graph").repartition(
+            graphs.sparkSession.sparkContext.defaultParallelism * 2).select(
+            F.col("graph").alias("asking"), F.col("graph").alias("asked"))
+    half = F.lit(2 * step)
+    asking = graphs.where((half < F.col("shards")) | (half == F.col("shards")) & (
+        F.col("shard") < step)).select("label", "size", F.pmod(
+            F.col("shard") + step, "shards").alias("shard"), F.col("graph").alias("asking"))
+    return asking.join(graphs.select("label", "size", "shard", F.col("graph").alias("asked")),
+                       ["label", "size", "shard"]).select("asking", "asked")
+
+
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """Returns (vec_id, n_links, component_id, kept) for every row of ``vectors``
     (vec_id, embedding, label).
@@ -175,32 +196,32 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     are linked with nothing.  ``component_id`` is the least vec_id that links reach, the
     vector itself included, and ``kept`` marks the vector with that id.
     """
-    spark, root = vectors.sparkSession, run_folder(vectors.sparkSession, "vector-graphs")
-    value = F.transform("embedding", lambda x: x.cast("double"))
+    work = Workspace(vectors.sparkSession, "vector-graphs")
+    held = vectors.schema["embedding"].dataType.elementType.typeName()
+    number = "float" if held == "float" else "double"
+    value = F.transform("embedding", lambda x: x.cast(number))
     sound = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(
         value, lambda x: x != 0)
     # Negative zeros equal zeros, but not as grouping keys of an array.
     rows = vectors.select("vec_id", "label", F.when(F.col("label").isNotNull() & sound, F.transform(
-        value, lambda x: x + 0.0)).alias("embedding"))
-    distinct = rows.where(F.col("embedding").isNotNull()).groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    distinct.withColumn("size", F.size("embedding")).write.parquet(f"{root}/distinct")
-    distinct = spark.read.parquet(f"{root}/distinct")
+        value, lambda x: x + F.lit(0.0).cast(number))).alias("embedding"))
+    distinct = work.write("distinct", rows.where(F.col("embedding").isNotNull()).groupBy(
+        "label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")
+                                  ).withColumn("size", F.size("embedding")))
     sizes = distinct.groupBy("label", "size").agg(
         F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("shards"))
-    sharded = distinct.join(sizes, ["label", "size"]).withColumn(
-        "shard", F.pmod(F.xxhash64("id"), "shards")).drop("shards")
+    sharded = distinct.join(F.broadcast(sizes), ["label", "size"]).withColumn(
+        "shard", F.pmod(F.xxhash64("id"), "shards"))
     kind = dict(vectors.dtypes)["label"]
-    sharded.groupBy("label", "size", "shard").applyInPandas(
-        _build, f"label {kind}, size int, shard long, graph binary").write.parquet(f"{root}/graphs")
-    graphs = spark.read.parquet(f"{root}/graphs")
-    asked = graphs.select("label", "size", F.col("graph").alias("asked"))
-    graphs.select("label", "size", F.col("graph").alias("asking")).join(
-        asked, ["label", "size"]).select("asking", "asked").repartition(
-        spark.sparkContext.defaultParallelism * 2).mapInArrow(
-        _search, "counts array<struct<id:long,n:long>>, edges array<struct<a:long,b:long>>"
-    ).write.parquet(f"{root}/found")
-    found = spark.read.parquet(f"{root}/found")
+    graphs = work.write("graphs", sharded.groupBy("label", "size", "shards", "shard").applyInPandas(
+        _build, f"label {kind}, size int, shards long, shard long, graph binary"))
+    most = graphs.agg(F.max("shards")).first()[0] or 0
+    steps = [f"found{step}" for step in range(most // 2 + 1)]
+    for step, name in enumerate(steps):
+        work.write(name, _meetings(graphs, step).mapInArrow(
+            _search, "counts array<struct<id:long,n:long>>, edges array<struct<a:long,b:long>>"))
+    work.remove("graphs")
+    found = work.read(*steps)
     links = found.select(F.explode("counts").alias("c")).groupBy(F.col("c.id").alias("id")).agg(
         F.sum("c.n").alias("links"))
     groups = connected_components(found.select(F.explode("edges").alias("e")).select("e.*"))

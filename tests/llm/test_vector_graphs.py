@@ -27,3 +27,16 @@ def test_cut_off_vectors_are_compared_without_the_graph():
     batch = pa.RecordBatch.from_pydict({"asking": [packed], "asked": [packed]})
     out = next(vector_graphs._search(iter([batch])))
     assert out.column(0).to_pylist() == [[{"id": 0, "n": 1}, {"id": 2, "n": 1}]]
+
+
+def test_every_two_shards_meet_once_and_a_round_moves_each_only_once(spark):
+    shards = spark.createDataFrame(
+        [(label, 2, count, n, bytearray([label, n])) for label, count in ((1, 5), (2, 4), (3, 1))
+         for n in range(count)], "label int, size int, shards long, shard long, graph binary")
+    met = []
+    for step in range(3):
+        pairs = [(bytes(r[0]), bytes(r[1])) for r in vector_graphs._meetings(shards, step).collect()]
+        assert len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs)
+        met += [tuple(sorted(pair)) for pair in pairs]
+    assert sorted(met) == sorted({(bytes([label, a]), bytes([label, b])) for label, count in (
+        (1, 5), (2, 4), (3, 1)) for a in range(count) for b in range(a, count)})
