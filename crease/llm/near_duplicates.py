@@ -16,13 +16,13 @@ similarity of at least 0.75; a group is everything that links reach.
    buckets still hold several groups are therefore dealt again, into the smaller buckets
    of texts that agree in two bands.  Linked texts agree in about ten bands and so meet in
    dozens of these.  The centre is now the text that was most like its partners so far: of
-   many edited copies, the one nearest to what they were made from.  A last pass deals once
-   more with random centres.
+   many edited copies, the one nearest to what they were made from.
 6. Buckets that still hold several groups are finished by comparing all their texts across
    groups.  Small buckets list their pairs.  Large ones, as texts on one template make them,
-   are joined where they share texts, and are compared in blocks: a task holds some hundred
-   texts and counts what each other text has in common with all of them at once.  The
-   largest group of such a bucket is never compared with itself.
+   first lose the texts that can't be linked with another group, because too few of their
+   shingles occur in any.  What is left is joined where buckets share texts, and is compared
+   in blocks: a task holds some hundred texts and counts what each other text has in common
+   with all of them at once.  The largest group of such a bucket is never compared with itself.
 
 Sets are compared as sets of 64-bit hashes.
 """
@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.llm.words import SPACED, find_words, mix, runs
@@ -44,7 +44,7 @@ from crease.sources.workspace import Workspace
 SHINGLE = 5
 SIMILARITY = (3, 4)  # shared shingles to all shingles, as a fraction
 BANDS, ROWS = 24, 3  # a pair at the threshold shares no band once in 500,000 times
-PASSES = 3
+PASSES = 2
 _BINS = BANDS * ROWS
 _PER_TASK_GROUP = 500  # candidates that are compared with one copy of their centre
 _FEW = 32  # texts of a bucket whose pairs are listed
@@ -161,14 +161,15 @@ def _link(texts: DataFrame, bands: DataFrame, work: Workspace) -> DataFrame:
             groups = _joined(groups, links)
     mixed = work.write("mixed", _mixed(members, groups))
     work.remove("buckets", f"links-{PASSES - 1}")
-    links = work.write("few", _confirmed(_all_pairs(mixed.where(F.col("size") <= _FEW)), texts))
-    if not links.isEmpty():
-        groups = _joined(groups, links)
-    many = _mixed(mixed.where(F.col("size") > _FEW).select("id", "n", "bucket"), groups)
+    few = _confirmed(_all_pairs(mixed.where(F.col("size") <= _FEW)), texts)
+    links = work.write("few", few).select("a", "b")
+    many = work.write("many", _may_link(mixed.where(F.col("size") > _FEW), texts))
     if not many.isEmpty():
-        groups = _joined(groups, work.write("many", _across_groups(many, texts)))
+        links = links.union(work.write("across", _across_groups(many, texts)))
         work.remove("many")
-    work.remove("texts", "mixed", "few")
+    if not links.isEmpty():
+        groups = _joined(groups, links)
+    work.remove("texts", "mixed")
     return groups
 
 
@@ -201,6 +202,36 @@ def _all_pairs(members: DataFrame) -> DataFrame:
         & _similar_sizes("n", "centre_n")).select("centre", "id").distinct()
 
 
+def _may_link(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``members`` whose text may be linked with one of another group.
+
+    Two linked texts share at least three quarters of the shingles of either, so at least
+    that part of a text's shingles must occur in other groups.
+    """
+    held = members.select("id", "n", "component").distinct().join(texts, "id").select(
+        "id", "n", "component", "text").mapInArrow(
+        _list_shingles, "id long, n long, component long, shingle long")
+    holders, (shared, of_all) = Window.partitionBy("shingle"), SIMILARITY
+    common = held.select("id", "n", F.min("component").over(holders).alias("least"),
+                         F.max("component").over(holders).alias("most")).where("least < most")
+    able = common.groupBy("id", "n").agg(F.count(F.lit(1)).alias("common")).where(
+        of_all * F.col("common") >= shared * F.col("n"))
+    return members.join(able.select("id"), "id")
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each text, with the columns before the text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            sets = _shingles(part.column(3))
+            rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(k).take(rows) for k in range(3)]
+                + [pa.array(np.concatenate(sets).view(np.int64))],
+                names=["id", "n", "component", "shingle"])
+
+
 def _across_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b) links between the groups of each bucket, enough of them to join what is linked.
 

@@ -132,6 +132,19 @@ def test_near_duplicates_among_many_texts_on_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_texts_with_few_common_shingles_are_not_compared_with_each_other(spark, monkeypatch):
+    """All share 70 of their 100 shingles, so none can be linked with another."""
+    def compare(members, texts):
+        raise AssertionError("texts are compared")
+
+    monkeypatch.setattr(near_duplicates, "_across_groups", compare)
+    template = " ".join(f"t{n}" for n in range(74))
+    rows = [(i, f"{template} " + " ".join(f"own{i}w{n}" for n in range(30))) for i in range(300)]
+    found = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("kept").count() == 300
+
+
 def test_equal_rows_are_scattered(spark, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_BYTES", 2_000)
     rows = [(None, None)] * 300 + [(1, "same text")] * 300 + [(n, f"text {n}") for n in range(2, 302)]
