@@ -153,23 +153,24 @@ def _link(texts: DataFrame, bands: DataFrame, work: Workspace) -> DataFrame:
     nothing = work.spark.createDataFrame([], "a long, b long, similarity double")
     groups, links = nothing.select(F.col("a").alias("id"), F.col("b").alias("component")), nothing
     for turn in range(PASSES):
-        candidates = _star_pairs(members, groups, links, turn)
+        candidates = work.write(f"pairs-{turn}", _star_pairs(members, groups, links, turn))
         links = work.write(f"links-{turn}", _confirmed(candidates, texts))
+        work.remove(f"pairs-{turn}")
         if turn:
             work.remove(f"links-{turn - 1}")
         if not links.isEmpty():
             groups = _joined(groups, links)
     mixed = work.write("mixed", _mixed(members, groups))
     work.remove("buckets", f"links-{PASSES - 1}")
-    few = _confirmed(_all_pairs(mixed.where(F.col("size") <= _FEW)), texts)
-    links = work.write("few", few).select("a", "b")
+    candidates = work.write("pairs", _all_pairs(mixed.where(F.col("size") <= _FEW)))
+    links = work.write("few", _confirmed(candidates, texts)).select("a", "b")
     many = work.write("many", _may_link(mixed.where(F.col("size") > _FEW), texts))
     if not many.isEmpty():
         links = links.union(work.write("across", _across_groups(many, texts)))
         work.remove("many")
     if not links.isEmpty():
         groups = _joined(groups, links)
-    work.remove("texts", "mixed")
+    work.remove("texts", "mixed", "pairs")
     return groups
 
 
