@@ -82,8 +82,11 @@ def referential_integrity(balls: DataFrame, roster: DataFrame, matches: DataFram
 
     picks = roster.select("match_id", "player_id").distinct()
 
+    # Picks grow with the matches.  Judged by its file a large roster looks small enough to
+    # broadcast, three times over, but not once it is in memory.
     def picked(df: DataFrame, col: str, flag: str) -> DataFrame:
-        k = picks.select(F.col("match_id").alias(f"_m{flag}"), F.col("player_id").alias(f"_{flag}"))
+        k = picks.select(F.col("match_id").alias(f"_m{flag}"), F.col("player_id").alias(
+            f"_{flag}")).hint("merge")
         return df.join(k, (df["match_id"] == k[f"_m{flag}"]) & (df[col] == k[f"_{flag}"]), "left")
 
     r = picked(picked(picked(people, "striker", "s"), "non_striker", "ns"), "bowler", "b")

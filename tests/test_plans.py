@@ -39,3 +39,7 @@ def test_dedupe_shuffles_only_columns_in_use(spark, small_dir):
 def test_dedupe_tells_nulls_in_different_columns_apart(spark):
     rows = [{"caught": 1, "bowled": None}, {"caught": None, "bowled": 1}, {"caught": None, "bowled": 1}]
     assert distinct_deliveries(deliveries(spark, rows)).count() == 2
+
+
+def test_rosters_are_not_broadcast(spark, small_dir):
+    assert executed(analytics.referential_integrity(spark, small_dir)).count("SortMergeJoin") == 3
