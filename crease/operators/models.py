@@ -221,20 +221,23 @@ ROLE_FEATURES = ["bat_share", "strike_rate", "average", "position", "boundary_sh
 
 def player_career_features(balls: DataFrame) -> DataFrame:
     """Career batting and bowling profile of every player who batted or bowled."""
-    d = distinct_deliveries(balls)
-    bat = d.where(F.col("striker").isNotNull()).groupBy(F.col("striker").alias("player_id")).agg(
-        F.count(F.when(zero_if_null("wides") == 0, 1)).alias("faced"),
-        F.sum(zero_if_null("runs_scored")).alias("runs"),
-        F.count(F.when(F.col("runs_scored").isin(4, 6), 1)).alias("boundaries"),
-        F.avg("striker_batting_position").alias("position"),
-        F.count(F.when(F.col("player_out") == F.col("striker"), 1)).alias("outs"))
-    bowl = d.where(F.col("bowler").isNotNull()).groupBy(F.col("bowler").alias("player_id")).agg(
-        F.count(F.when(legal_ball(), 1)).alias("bowled"),
-        F.sum(zero_if_null("runs_scored") + zero_if_null("bowler_extras")).alias("conceded"),
-        F.count(F.when(F.col("bowler_wicket") == 1, 1)).alias("wickets"),
-        F.count(F.when(F.col("over_id") >= 16, 1)).alias("death_balls"))
-    j = bat.join(bowl, "player_id", "full")
-    j = j.fillna(0, [c for c in j.columns if c != "position"])
+    d = distinct_deliveries(balls, [
+        "striker", "bowler", "over_id", "striker_batting_position", "runs_scored", "wides", "noballs",
+        "bowler_extras", "bowler_wicket", "player_out"])
+    roles = d.select("*", F.posexplode(F.array("striker", "bowler")).alias("role", "player_id"))
+    bats, bowls = F.col("role") == 0, F.col("role") == 1
+    j = roles.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        F.count(F.when(bats & (zero_if_null("wides") == 0), 1)).alias("faced"),
+        F.sum(F.when(bats, zero_if_null("runs_scored"))).alias("runs"),
+        F.count(F.when(bats & F.col("runs_scored").isin(4, 6), 1)).alias("boundaries"),
+        F.avg(F.when(bats, F.col("striker_batting_position"))).alias("position"),
+        F.count(F.when(bats & (F.col("player_out") == F.col("striker")), 1)).alias("outs"),
+        F.count(F.when(bowls & legal_ball(), 1)).alias("bowled"),
+        F.sum(F.when(bowls, zero_if_null("runs_scored") + zero_if_null("bowler_extras")))
+        .alias("conceded"),
+        F.count(F.when(bowls & (F.col("bowler_wicket") == 1), 1)).alias("wickets"),
+        F.count(F.when(bowls & (F.col("over_id") >= 16), 1)).alias("death_balls"))
+    j = j.fillna(0, ["runs", "conceded"])
     total = F.col("faced") + F.col("bowled")
     return j.where(total > 0).select(
         F.col("player_id").cast("long").alias("player_id"), "faced", "bowled",
@@ -271,7 +274,7 @@ def player_roles(balls: DataFrame, players: DataFrame, clusters: int = 6,
                  seed: int = 11) -> DataFrame:
     """K-means clusters of career profiles, each named after its centre's profile."""
     feats = Workspace(balls.sparkSession, "player-roles").write(
-        "profiles", player_career_features(balls))
+        "profiles", player_career_features(balls).sortWithinPartitions("player_id"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=ROLE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -3,6 +3,7 @@
 import pytest
 
 from builders import deliveries
+from crease.operators.models import player_career_features
 from crease.operators.scorecards import distinct_deliveries
 from crease.plans import analytics, reports
 
@@ -43,3 +44,12 @@ def test_dedupe_tells_nulls_in_different_columns_apart(spark):
 
 def test_rosters_are_not_broadcast(spark, small_dir):
     assert executed(analytics.referential_integrity(spark, small_dir)).count("SortMergeJoin") == 3
+
+
+def test_career_profiles_shuffle_deliveries_once(spark):
+    rows = [{"striker": 1, "bowler": 2, "runs_scored": 4}, {"striker": 2, "bowler": 1, "runs_scored": 1},
+            {"striker": 2, "bowler": 1, "runs_scored": 1}]
+    profiles = player_career_features(deliveries(spark, rows))
+    assert executed(profiles).count("REPARTITION_BY_COL") == 1
+    assert {(r.player_id, r.faced, r.bowled, r.average) for r in profiles.collect()} == {
+        (1, 1, 1, 4.0), (2, 1, 1, 1.0)}
