@@ -17,11 +17,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crease.functions.expressions import legal_ball, zero_if_null
-from crease.operators.scorecards import distinct_deliveries, team_runs
+from crease.operators.scorecards import distinct_deliveries, row_fingerprint, team_runs
 from crease.sources.workspace import Workspace
 
 LAST_TRAIN_SEASON = 2022
@@ -68,24 +68,59 @@ def _running(df: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("cum_legal", F.sum(legal_ball().cast("int")).over(w)))
 
 
+def _in_order() -> WindowSpec:
+    """The deliveries of a match in order, repeats side by side."""
+    return Window.partitionBy("match_id").orderBy("innings_no", "over_id", "ball_id", "striker",
+                                                  "_print")
+
+
+def _so_far() -> WindowSpec:
+    return _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole_match() -> WindowSpec:
+    return _in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _match_steps(balls: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct delivery once: ``runs``, ``out`` and ``legal`` as numbers, and ``columns``.
+
+    Rows are sorted once, by :func:`_in_order`.  That brings repeats side by side, where they are
+    dropped without a table of all rows, and windows in the same order don't sort again.
+    """
+    steps = balls.withColumn("_print", row_fingerprint(balls.columns)[0]).where(
+        F.col("match_id").isNotNull()).select(
+        "match_id", "innings_no", "over_id", "ball_id", "striker", "season", *columns,
+        team_runs().alias("runs"), F.col("player_out").isNotNull().cast("int").alias("out"),
+        legal_ball().cast("int").alias("legal"), "_print").repartition("match_id")
+    return steps.withColumn("_before", F.lag("_print").over(_in_order())).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("_print"))).drop("_before")
+
+
 def chase_states(balls: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Every second-innings delivery with the chase state after it and the match label."""
     second = F.col("innings_no") == 2
-    chase = distinct_deliveries(balls).where(F.col("match_id").isNotNull()).withColumns({
-        "match_season": _of_match(F.min("season")),
-        "first_runs": _of_match(F.sum(F.when(F.col("innings_no") == 1, team_runs()))),
-        "chasing_sk": _of_match(F.min(F.when(second, F.col("battingteam_sk")))),
+    chase = _match_steps(balls, "battingteam_sk").withColumns({
+        "match_season": F.min("season").over(_whole_match()),
+        "first_runs": F.sum(F.when(F.col("innings_no") == 1, F.col("runs"))).over(_whole_match()),
+        "chasing_sk": F.min(F.when(second, F.col("battingteam_sk"))).over(_whole_match()),
+        **{f"cum_{c}": F.sum(F.when(second, F.col(c))).over(_so_far()) for c in ("runs", "out", "legal")},
     }).where(second & F.col("first_runs").isNotNull())
     names = teams.select(F.col("team_sk").alias("chasing_sk"), F.col("team_name").alias("chaser"))
     label = (matches.where(F.col("match_winner").isNotNull())
              .select("match_id", "match_winner"))
-    s = (_running(chase, ["match_id"]).join(label, "match_id").join(names, "chasing_sk", "left")
-         .withColumn("label", (F.col("match_winner") == F.col("chaser")).cast("double")))
-    target = F.col("first_runs") + 1
-    need = target - F.col("cum_runs")
-    balls_left = F.greatest(F.lit(0), 120 - F.col("cum_legal"))
-    wkts_left = F.greatest(F.lit(0), 10 - F.col("cum_wkts"))
-    return s.select(
+    return chase.join(label, "match_id").join(names, "chasing_sk", "left").select(
+        "match_id", "over_id", "ball_id", "match_season",
+        (F.col("match_winner") == F.col("chaser")).cast("double").alias("label"),
+        "first_runs", (F.col("first_runs") + 1 - F.col("cum_runs")).alias("need"),
+        F.greatest(F.lit(0), 120 - F.col("cum_legal")).alias("balls_left"),
+        F.greatest(F.lit(0), 10 - F.col("cum_out")).alias("wickets_left"))
+
+
+def with_chase_features(states: DataFrame) -> DataFrame:
+    """Chase states with the model's features, which are cheaper to work out than to store."""
+    need, balls_left, wkts_left = (F.col(c) for c in ("need", "balls_left", "wickets_left"))
+    return states.select(
         "match_id", "over_id", "ball_id", "match_season", "label",
         need.cast("double").alias("runs_needed"),
         balls_left.cast("double").alias("balls_left"),
@@ -104,8 +139,8 @@ CHASE_FEATURES = ["runs_needed", "balls_left", "wickets_left", "required_rate",
 def win_probability(balls: DataFrame, matches: DataFrame, teams: DataFrame,
                     last_train_season: int = LAST_TRAIN_SEASON) -> DataFrame:
     """Chasing side's win probability after every second-innings delivery of later seasons."""
-    states = Workspace(balls.sparkSession, "win-probability").write(
-        "states", chase_states(balls, matches, teams))
+    states = with_chase_features(Workspace(balls.sparkSession, "win-probability").write(
+        "states", chase_states(balls, matches, teams)))
     train = states.where(F.col("match_season") <= last_train_season)
     test = states.where(F.col("match_season") > last_train_season)
     model = Pipeline(stages=[

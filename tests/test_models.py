@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from builders import deliveries
 from crease.operators import models
 from crease.sources.tables import Tables
 
@@ -50,3 +51,14 @@ def test_roles_cover_every_player(league):
 def test_fits_read_features_that_were_written_once(league):
     read = models.wicket_probability(league.balls, league.players).inputFiles()
     assert read and all("/features/" in path for path in read)
+
+
+def test_chase_states_sort_deliveries_once_and_drop_repeats(spark):
+    second = {"match_id": 1, "innings_no": 2, "ball_id": 1, "runs_scored": 4, "battingteam_sk": 1}
+    balls = deliveries(spark, [
+        {"match_id": 1, "innings_no": 1, "runs_scored": 6}, second, second, {**second, "ball_id": 2}])
+    matches = spark.createDataFrame([(1, "A")], "match_id int, match_winner string")
+    teams = spark.createDataFrame([(1, "A")], "team_sk int, team_name string")
+    states = models.chase_states(balls, matches, teams)
+    assert sorted((r.ball_id, r.need, r.label) for r in states.collect()) == [(1, 3, 1.0), (2, -1, 1.0)]
+    assert "Aggregate" not in states._jdf.queryExecution().executedPlan().toString()
