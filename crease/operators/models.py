@@ -59,15 +59,6 @@ def _of_match(total: Column) -> Column:
     return total.over(Window.partitionBy("match_id"))
 
 
-def _running(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds running runs, wickets and legal balls in over/ball order within ``keys``."""
-    w = (Window.partitionBy(*keys).orderBy("over_id", "ball_id", "striker")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (df.withColumn("cum_runs", F.sum(team_runs()).over(w))
-            .withColumn("cum_wkts", F.sum(F.col("player_out").isNotNull().cast("int")).over(w))
-            .withColumn("cum_legal", F.sum(legal_ball().cast("int")).over(w)))
-
-
 def _in_order() -> WindowSpec:
     """The deliveries of a match in order, repeats side by side."""
     return Window.partitionBy("match_id").orderBy("innings_no", "over_id", "ball_id", "striker",
@@ -156,16 +147,16 @@ def win_probability(balls: DataFrame, matches: DataFrame, teams: DataFrame,
 
 def powerplay_states(balls: DataFrame, legal_mark: int = 36) -> DataFrame:
     """First innings with at least ``legal_mark`` legal balls: state then and final runs."""
-    d = distinct_deliveries(balls).where((F.col("innings_no") == 1) & F.col("match_id").isNotNull())
-    s = _running(d, ["match_id"]).withColumns({
-        "match_season": _of_match(F.min("season")), "final_runs": _of_match(F.sum(team_runs()))})
-    at_mark = (s.where(F.col("cum_legal") == legal_mark)
-               .groupBy("match_id", "match_season", "final_runs").agg(F.min(F.struct(
-                   "over_id", "ball_id", "striker", "cum_runs", "cum_wkts")).alias("m")))
-    return (at_mark.select("match_id", "match_season",
-                    F.col("m.cum_runs").cast("double").alias("runs_at_mark"),
-                    F.col("m.cum_wkts").cast("double").alias("wickets_at_mark"),
-                    F.col("final_runs").cast("double").alias("final_runs")))
+    s = _match_steps(balls.where(F.col("innings_no") == 1)).withColumn(
+        "nth_legal", F.sum("legal").over(_so_far()))
+    early = F.col("nth_legal") - F.col("legal") < legal_mark  # up to the ball that makes the mark
+    totals = s.groupBy("match_id").agg(
+        F.min("season").alias("match_season"),
+        F.sum(F.when(early, F.col("runs"))).cast("double").alias("runs_at_mark"),
+        F.sum(F.when(early, F.col("out"))).cast("double").alias("wickets_at_mark"),
+        F.sum("runs").cast("double").alias("final_runs"),
+        F.max("nth_legal").alias("legal_balls"))
+    return totals.where(F.col("legal_balls") >= legal_mark).drop("legal_balls")
 
 
 def first_innings_projection(balls: DataFrame,

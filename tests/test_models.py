@@ -62,3 +62,11 @@ def test_chase_states_sort_deliveries_once_and_drop_repeats(spark):
     states = models.chase_states(balls, matches, teams)
     assert sorted((r.ball_id, r.need, r.label) for r in states.collect()) == [(1, 3, 1.0), (2, -1, 1.0)]
     assert "Aggregate" not in states._jdf.queryExecution().executedPlan().toString()
+
+
+def test_projection_states_sort_deliveries_once_and_drop_repeats(spark):
+    rows = [{"match_id": 1, "innings_no": 1, "over_id": 1, "ball_id": i, "runs_scored": i, "wides": w}
+            for i, w in ((1, 0), (2, 1), (3, 0), (4, 1), (5, 0))]
+    states = models.powerplay_states(deliveries(spark, [*rows, rows[0]]), legal_mark=2)
+    assert [(r.runs_at_mark, r.wickets_at_mark, r.final_runs) for r in states.collect()] == [(6, 0, 15)]
+    assert states._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
