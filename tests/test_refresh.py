@@ -3,7 +3,7 @@
 import tempfile
 
 from crease.plans import refresh, reports
-from crease.sources.tables import Tables
+from crease.sources.tables import Tables, read_wide
 
 
 def test_full_refresh_twice_gives_the_same_tables(spark, small_dir):
@@ -26,3 +26,10 @@ def test_full_refresh_twice_gives_the_same_tables(spark, small_dir):
         spark, names["base"], ["ball_by_ball_info"], "table_name").collect()}
     assert base["ball_by_ball_info"] == spark.read.parquet(
         f"{small_dir}/ball_by_ball_info.parquet").count()
+
+
+def test_loading_widens_integers_in_the_scan(spark, small_dir):
+    wide = read_wide(spark, small_dir, "ball_by_ball_info")
+    assert "int" not in dict(wide.dtypes).values()
+    narrow = spark.read.parquet(f"{small_dir}/ball_by_ball_info.parquet")
+    assert wide.exceptAll(narrow).count() == 0 and wide.count() == narrow.count()
